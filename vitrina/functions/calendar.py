@@ -53,3 +53,9 @@ def date_window(c, as_of, days: int) -> Column:
     start = end - dt.timedelta(days=days)
     date = F.col(c) if isinstance(c, str) else c
     return (date >= F.lit(start)) & (date < F.lit(end))
+
+
+def utc_day(c) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    ts = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

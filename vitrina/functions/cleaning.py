@@ -58,8 +58,8 @@ def parse_day(c) -> Column:
     """
     text = F.trim(_col(c))
     iso = F.substring_index(text, "T", 1)
-    return (F.when(text.rlike(DOTTED_DATE), F.try_to_date(text, F.lit("d.M.yyyy")))
-             .when(iso.rlike(ISO_DATE), F.try_to_date(iso, F.lit("yyyy-MM-dd"))))
+    return (F.when(text.rlike(DOTTED_DATE), F.try_to_date(text, "d.M.yyyy"))
+             .when(iso.rlike(ISO_DATE), F.try_to_date(iso, "yyyy-MM-dd")))
 
 
 def cut_document_suffix(c) -> Column:
