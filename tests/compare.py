@@ -41,11 +41,17 @@ def norm(value, digits: int = 6):
     return value
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.4g}")
+    return v
+
+
 def sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple((v is None, str(type(v)), _coarse(v) if v is not None else 0) for v in row)
 
 
-def normalised(rows, digits: int = 6):
+def normalised(rows, digits: int = 15):
     return sorted((tuple(norm(v, digits) for v in r) for r in rows), key=sort_key)
 
 
@@ -60,6 +66,19 @@ def duck_rows(con, sql: str, columns):
     return [tuple(r[i] for i in idx) for r in rel.fetchall()]
 
 
+def close(a, b, rel: float = 1e-6) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(left, right) -> bool:
+    """Sorted row lists equal, floats compared with a relative tolerance."""
+    return len(left) == len(right) and all(close(a, b) for a, b in zip(left, right))
+
+
 def diff(left, right, limit: int = 5) -> str:
     ls, rs = set(left), set(right)
     only_l = [r for r in left if r not in rs][:limit]

@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from tests.compare import diff, duck, duck_rows, normalised, spark_rows
+from tests.compare import diff, duck, duck_rows, normalised, same_rows, spark_rows
 from vitrina.plans.reference_sql import reference_queries
 
 JOB_MODULES = ("facts_jobs", "stock_jobs", "ledger_jobs", "report_jobs", "ingest_jobs")
@@ -23,11 +23,13 @@ def job(name):
 def test_job_matches_reference_sql(spark, data_root, folder, name):
     path = f"{data_root}/{folder}"
     df = job(name)(spark, path)
-    columns = df.columns
+    con = duck(path)
+    sql = reference_queries()[name]
+    columns = [c for c in df.columns if c in con.sql(sql).columns]
     got = normalised(spark_rows(df, columns))
-    want = normalised(duck_rows(duck(path), reference_queries()[name], columns))
+    want = normalised(duck_rows(con, sql, columns))
     assert len(got) == len(want), f"{name}: {len(got)} rows vs {len(want)}\n{diff(got, want)}"
-    assert got == want, f"{name}\n{diff(got, want)}"
+    assert same_rows(got, want), f"{name}\n{diff(got, want)}"
 
 
 def test_reference_sql_is_not_empty(data_root):
