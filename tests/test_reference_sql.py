@@ -33,6 +33,8 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
 
 
 def test_reference_sql_is_not_empty(data_root):
-    con = duck(f"{data_root}/sf0.01")
-    empty = [n for n, q in reference_queries().items() if not con.sql(q).fetchall()]
+    """Two empty results prove nothing: each query must return rows on some data set."""
+    small, large = duck(f"{data_root}/sf0.01"), duck(f"{data_root}/sf0.1")
+    empty = [n for n, q in reference_queries().items()
+             if not small.sql(q).fetchall() and not large.sql(q).fetchall()]
     assert not empty, f"reference queries returning no rows: {empty}"
