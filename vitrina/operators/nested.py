@@ -27,13 +27,13 @@ ITEM_SERVICES = {
     "marketplace_service_item_return_flow_trans": "return_flow_trans",
 }
 
-AD_PAGES_SCHEMA = T._parse_datatype_string(
+AD_PAGES_DDL = (
     "advertId bigint, client_id string, fetched_at timestamp, days array<struct<date: string, views: bigint, "
     "clicks: bigint, sum: double, apps: array<struct<appType: int, views: bigint, clicks: bigint, sum: double, "
     "nms: array<struct<nmId: bigint, name: string, views: bigint, clicks: bigint, atbs: bigint, orders: bigint, "
     "sum: double, sum_price: double>>>>>>")
 
-POSTINGS_SCHEMA = T._parse_datatype_string(
+POSTINGS_DDL = (
     "posting_number string, client_id string, status string, in_process_at timestamp, shipment_date timestamp, "
     "fetched_at timestamp, products array<struct<offer_id: string, sku: bigint, name: string, quantity: bigint, "
     "price: string>>, financial_data struct<products: array<struct<product_id: bigint, payout: double, "
@@ -42,6 +42,16 @@ POSTINGS_SCHEMA = T._parse_datatype_string(
     "marketplace_service_item_deliv_to_customer: double, marketplace_service_item_return_flow_trans: double>>>>")
 
 
+def ad_pages_schema() -> T.StructType:
+    """The declared nested schema of landed ad-statistics pages."""
+    return T.StructType.fromDDL(AD_PAGES_DDL)
+
+
+def postings_schema() -> T.StructType:
+    """The declared nested schema of landed postings."""
+    return T.StructType.fromDDL(POSTINGS_DDL)
+
+
 def date_from_text(c) -> "F.Column":
     """An API date text cut at 'T' (offsets are cut, not converted)."""
     return F.try_to_date(F.substring_index(F.col(c) if isinstance(c, str) else c, "T", 1), "yyyy-MM-dd")

@@ -196,7 +196,7 @@ def evolve_schema(spark: SparkSession, batch_paths, overrides: dict[str, str] |
                 continue
             if frozen and i > 0:
                 continue
-            dtype = T._parse_datatype_string(overrides[f.name]) if f.name in overrides else f.dataType
+            dtype = T.StructType.fromDDL(f"v {overrides[f.name]}").fields[0].dataType if f.name in overrides else f.dataType
             fields[f.name] = dtype
         frames.append(batch)
     schema = T.StructType([T.StructField(n, t, True) for n, t in fields.items()])

@@ -34,11 +34,11 @@ def _root(spark, out_dir, name):
 
 def read_ad_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Landed ad-statistics pages read with the declared nested schema."""
-    return spark.read.schema(nx.AD_PAGES_SCHEMA).parquet(table_path(folder, "ad_stat_pages"))
+    return spark.read.schema(nx.ad_pages_schema()).parquet(table_path(folder, "ad_stat_pages"))
 
 
 def read_postings(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(nx.POSTINGS_SCHEMA).parquet(table_path(folder, "postings"))
+    return spark.read.schema(nx.postings_schema()).parquet(table_path(folder, "postings"))
 
 
 def ad_statistics_frame(spark: SparkSession, folder: str) -> DataFrame:
