@@ -29,7 +29,7 @@ BOM = "\ufeff"
 
 
 def _whole_files(spark: SparkSession, paths) -> DataFrame:
-    return (spark.read.option("wholetext", True).text(paths)
+    return (spark.read.text(paths, wholetext=True)
             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file"), "value"))
 
 
@@ -39,7 +39,8 @@ def _nested_type(path: str, leaf: T.DataType) -> T.DataType:
     return leaf
 
 
-def scan_json_envelope(spark: SparkSession, paths, schema: T.StructType, rows_path: str | None = None) -> DataFrame:
+def scan_json_envelope(spark: SparkSession, paths, schema: T.StructType, rows_path: str | None = None,
+                       json_options: dict | None = None) -> DataFrame:
     """Rows of JSON pages whose list sits at the top level or inside an envelope.
 
     The list is taken from ``rows_path`` when given; else a top-level array;
@@ -50,13 +51,14 @@ def scan_json_envelope(spark: SparkSession, paths, schema: T.StructType, rows_pa
     arr = T.ArrayType(schema)
     text = F.ltrim(F.regexp_replace("value", f"^{BOM}", ""))
     if rows_path:
-        parsed = F.from_json(text, _nested_type(rows_path, arr))
+        parsed = F.from_json(text, _nested_type(rows_path, arr), json_options)
         rows = parsed
         for key in rows_path.split("."):
             rows = rows.getField(key)
     else:
-        top = F.when(text.startswith("["), F.from_json(text, arr))
-        env = F.when(text.startswith("{"), F.from_json(text, T.StructType([T.StructField(k, arr) for k in ENVELOPE_KEYS])))
+        top = F.when(text.startswith("["), F.from_json(text, arr, json_options))
+        envelope = T.StructType([T.StructField(k, arr) for k in ENVELOPE_KEYS])
+        env = F.when(text.startswith("{"), F.from_json(text, envelope, json_options))
         rows = F.coalesce(top, *[env.getField(k) for k in ENVELOPE_KEYS])
     return files.select(F.explode(rows).alias("r")).select("r.*")
 
@@ -102,7 +104,7 @@ def _is_numeric(cell):
     return text.rlike(PLAIN_DECIMAL)
 
 
-def scan_csv_with_preamble(spark: SparkSession, paths, columns, sep: str = ";", width: int = 64,
+def scan_csv_with_preamble(spark: SparkSession, paths, columns, sep: str = ";", width: int = 24,
                            min_text_cells: int = 3, total_prefixes=TOTAL_PREFIXES) -> DataFrame:
     """Ad-report CSV files with preamble, header somewhere below, totals and blanks.
 
@@ -113,27 +115,29 @@ def scan_csv_with_preamble(spark: SparkSession, paths, columns, sep: str = ";",
     separator.
     """
     lines = (_whole_files(spark, paths)
-             .select("file", F.posexplode(F.split(F.regexp_replace("value", f"^{BOM}", ""), "\r?\n")).alias("line_no", "line")))
+             .select("path", "file", F.posexplode(F.split(F.regexp_replace("value", f"^{BOM}", ""), "\r?\n"))
+                     .alias("line_no", "line")))
     schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = lines.withColumn("cells", F.from_csv("line", schema, {"sep": sep}))
     cells = F.array(*[F.col(f"cells.c{i}") for i in range(width)])
     parsed = parsed.withColumn("cells", cells)
     text_cells = F.size(F.filter("cells", lambda c: c.isNotNull() & (F.trim(c) != "") & ~_is_numeric(c)))
     heads = (parsed.filter(text_cells >= min_text_cells)
-             .groupBy("file").agg(F.min_by(F.struct("line_no", "cells"), "line_no").alias("h"))
-             .select("file", F.col("h.line_no").alias("header_no"), F.col("h.cells").alias("header")))
+             .groupBy("path").agg(F.min_by(F.struct("line_no", "cells"), "line_no").alias("h"))
+             .select("path", F.col("h.line_no").alias("header_no"), F.col("h.cells").alias("header")))
     first = F.trim(F.col("cells")[0])
     is_total = None
     for p in total_prefixes:
         cond = first.startswith(p)
         is_total = cond if is_total is None else is_total | cond
-    data = (parsed.join(heads, "file", "inner")
+    data = (parsed.join(heads, "path", "inner")
             .filter((F.col("line_no") > F.col("header_no")) & (F.trim("line") != "") & ~F.coalesce(is_total, F.lit(False))))
-    record = F.map_from_arrays(
-        F.transform("header", lambda h, i: F.coalesce(F.trim(h), F.concat(F.lit("_c"), i.cast("string")))),
-        F.col("cells"))
+    names = F.transform("header", lambda h, i: F.coalesce(F.trim(h), F.concat(F.lit("_c"), i.cast("string"))))
+    unique = F.transform(names, lambda h, i: F.when(F.array_position(F.slice(names, 1, i), h) > 0,
+                                                     F.concat(h, F.lit("_"), i.cast("string"))).otherwise(h))
+    record = F.map_from_arrays(unique, F.col("cells"))
     data = data.withColumn("record", record)
-    return data.select("file", *[F.col("record")[c].alias(c) for c in columns])
+    return data.select("path", "file", *[F.col("record")[c].alias(c) for c in columns])
 
 
 def _zip_rows(member_glob: str):
@@ -162,7 +166,7 @@ def _zip_rows(member_glob: str):
 
 
 def scan_zip_reports(spark: SparkSession, paths, member_glob: str, schema: T.StructType,
-                     fmt: str = "json", csv_options: dict | None = None) -> DataFrame:
+                     fmt: str = "json", options: dict | None = None) -> DataFrame:
     """JSON-lines or CSV members of many ZIP archives, with archive and member names.
 
     Archives are read as binary files (one archive per row, split across
@@ -173,9 +177,9 @@ def scan_zip_reports(spark: SparkSession, paths, member_glob: str, schema: T.Str
     raw = spark.read.format("binaryFile").load(paths).select("path", "content")
     lines = raw.mapInPandas(_zip_rows(member_glob), "archive string, member string, line string")
     if fmt == "json":
-        parsed = F.from_json("line", schema)
+        parsed = F.from_json("line", schema, options)
     else:
-        parsed = F.from_csv("line", schema.simpleString()[7:-1].replace(":", " "), csv_options or {})
+        parsed = F.from_csv("line", schema.simpleString()[7:-1].replace(":", " "), options or {})
     return lines.select("archive", "member", parsed.alias("r")).select("archive", "member", "r.*")
 
 
