@@ -163,3 +163,73 @@ def daily_report_run(spark: SparkSession, folder: str, as_of=AS_OF, k: int = 8,
     root = out_dir.rstrip("/") if out_dir else new_run_folder(spark, "findings")
     findings.write.mode("overwrite").parquet(f"{root}/findings/report_day={as_date(as_of).isoformat()}")
     return spark.read.parquet(f"{root}/findings/report_day={as_date(as_of).isoformat()}")
+
+
+# Report exports: (view name, sort columns, output labels by mart column).
+EXPORT_VIEWS = {
+    "sales_by_day": (("date", "channel", "line"), {
+        "date": "Дата", "channel": "Маркетплейс", "line": "Направление", "revenue": "Выручка без НДС",
+        "margin": "Маржа", "ad_spend": "Продвижение", "net_qty": "Выкупы, шт"}),
+    "stock_by_sku": (("date", "sku"), {
+        "date": "Дата", "sku": "SKU", "available": "Доступно", "total": "Всего", "in_transit": "В пути",
+        "all_sources": "Все источники"}),
+    "plans": (("week_key", "channel", "line"), {
+        "week_key": "Неделя", "channel": "Маркетплейс", "line": "Направление", "plan_revenue": "План выручки",
+        "plan_margin": "План маржи"}),
+    "catalogue": (("sku",), {"sku": "SKU", "name": "Наименование", "line": "Направление"}),
+    "kpi_by_day": (("date",), {"date": "Дата", "revenue": "Выручка без НДС", "ad_spend": "Продвижение"}),
+    "expenses_by_day": (("date", "channel"), {
+        "date": "Дата", "channel": "Маркетплейс", "commission": "Комиссия", "logistics_fwd": "Логистика",
+        "cogs": "Себестоимость"}),
+}
+
+
+def _export_frame(mart: DataFrame, view: str) -> DataFrame:
+    d = F.col("date")
+    if view == "sales_by_day":
+        return (mart.filter(F.col("channel").isNotNull()).groupBy("date", "channel", "line")
+                .agg(*[F.sum(c).alias(c) for c in ("revenue", "margin", "ad_spend", "net_qty")]))
+    if view == "stock_by_sku":
+        return mart.filter(F.col("channel").isNull()).select("date", "sku", "available", "total", "in_transit", "all_sources")
+    if view == "plans":
+        return mart.filter(F.col("plan_revenue").isNotNull()).select(
+            "week_key", "channel", "line", "plan_revenue", "plan_margin").distinct()
+    if view == "catalogue":
+        return mart.filter(F.col("catalog_sku").isNotNull()).select(
+            F.col("catalog_sku").alias("sku"), "name", "line").distinct()
+    if view == "kpi_by_day":
+        return mart.groupBy(d).agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
+                                   F.coalesce(F.sum("ad_spend"), F.lit(0)).alias("ad_spend"))
+    return (mart.filter(F.col("channel").isNotNull()).groupBy("date", "channel")
+            .agg(*[F.sum(c).alias(c) for c in ("commission", "logistics_fwd", "cogs")]))
+
+
+def _as_text(c: str, dtype: str):
+    col = F.col(c)
+    if dtype in ("timestamp", "timestamp_ntz", "date"):
+        return F.date_format(col, "yyyy-MM-dd")
+    return col
+
+
+def export_mart_files(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write six views of the sales mart as CSV report files.
+
+    Each view is sorted, its columns relabelled for the report reader, null
+    written as an empty cell and dates as yyyy-MM-dd; numbers stay numeric.
+    Each view is written with a full replace of its own folder. Returns one
+    row per view with its path and row count, read back from the files.
+    """
+    root = out_dir.rstrip("/") if out_dir else new_run_folder(spark, "exports")
+    # Materialise the mart once; the six views then read the written table.
+    mart = VersionedTable(spark, f"{root}/_mart").replace(stock_jobs.sales_mart_frame(spark, folder, as_of))
+    out = None
+    for view, (order, labels) in EXPORT_VIEWS.items():
+        df = _export_frame(mart, view)
+        types = dict(df.dtypes)
+        df = df.orderBy(*order).select(*[_as_text(c, types[c]).alias(label) for c, label in labels.items()])
+        path = f"{root}/{view}"
+        df.write.mode("overwrite").option("header", True).option("emptyValue", "").option("nullValue", "").csv(path)
+        written = spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows")) \
+            .select(F.lit(view).alias("view"), F.lit(path).alias("path"), "rows")
+        out = written if out is None else out.unionByName(written)
+    return out
