@@ -23,6 +23,16 @@ def newest_date(df: DataFrame, column: str = "date"):
     return df.select(F.max(column)).scalar()
 
 
+def with_newest(df: DataFrame, source: DataFrame | None = None, name: str = "_last",
+                column: str = "date") -> DataFrame:
+    """Add the newest date of ``source`` (default ``df``) as a column.
+
+    The scalar subquery appears once in the plan, so Spark computes it once;
+    every later reference reads the column.
+    """
+    return df.withColumn(name, newest_date(df if source is None else source, column))
+
+
 def ranked(df: DataFrame, *order) -> DataFrame:
     """Number the rows 1.. in the given order (used on small finding sets)."""
     return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
@@ -43,8 +53,8 @@ def revenue_anomalies(facts: DataFrame, pct: float = 20.0, z: float = 2.0,
     points, else the whole history. Flag when |% deviation| >= pct or
     |z| >= z, z using the population deviation (0 when that is 0).
     """
-    daily = series_daily_revenue(facts)
-    last = newest_date(daily)
+    daily = with_newest(series_daily_revenue(facts))
+    last = F.col("_last")
     value = F.col("value")
     on_last = F.col("date") == last
     hist = F.col("date") < last
@@ -81,10 +91,10 @@ def _names(catalog: DataFrame) -> DataFrame:
 
 def top_movers(facts: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
     """SKUs whose revenue changed most between the day before last and last."""
-    rows = facts.filter(F.col("sku").isNotNull())
-    last = newest_date(rows)
+    rows = with_newest(facts.filter(F.col("sku").isNotNull()))
+    last = F.col("_last")
     prev = F.date_sub(last, 1)
-    has_prev = rows.filter(F.col("date") == prev).select(F.count("*") > 0).scalar()
+    has_prev = F.coalesce(rows.select(F.bool_or(F.col("date") == prev)).scalar(), F.lit(False))
     named = (rows.filter((F.col("date") == last) | (F.col("date") == prev))
              .join(_names(catalog), F.upper(rows["sku"]) == F.col("sku_upper"), "left"))
     agg = (named.groupBy("sku", "name")
@@ -98,10 +108,10 @@ def top_movers(facts: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
 
 def ad_ratio_spikes(facts: DataFrame, pp: float = 10.0, min_history: int = 5) -> DataFrame:
     """Series whose mean ad ratio on the last day is pp points off its history."""
-    daily = (facts.filter(F.col("channel").isNotNull() & F.col("line").isNotNull())
-             .groupBy("date", "channel", "line")
-             .agg(F.avg(percent_to_double("ad_ratio")).alias("value")))
-    last = newest_date(daily)
+    daily = with_newest(facts.filter(F.col("channel").isNotNull() & F.col("line").isNotNull())
+                        .groupBy("date", "channel", "line")
+                        .agg(F.avg(percent_to_double("ad_ratio")).alias("value")))
+    last = F.col("_last")
     s = (daily.groupBy("channel", "line")
          .agg(F.max(F.when(F.col("date") == last, F.col("value"))).alias("ratio"),
               F.count(F.when(F.col("date") < last, F.col("value"))).alias("n"),
@@ -114,8 +124,7 @@ def ad_ratio_spikes(facts: DataFrame, pp: float = 10.0, min_history: int = 5) ->
 
 def low_stock(stock: DataFrame, qty: float = 5) -> DataFrame:
     """End-of-day own stock rows on the newest date with available <= qty."""
-    last = newest_date(stock)
-    rows = stock.filter((F.col("date") == last) & (F.col("available") <= F.lit(qty)))
+    rows = with_newest(stock).filter((F.col("date") == F.col("_last")) & (F.col("available") <= F.lit(qty)))
     rows = rows.select("item_id", "warehouse_id", "article", "warehouse", "available", "on_order")
     return ranked(rows, F.col("available").asc_nulls_last(), F.col("article").asc_nulls_last(),
                   F.col("warehouse").asc_nulls_last(), F.col("item_id").asc_nulls_last())
@@ -123,8 +132,8 @@ def low_stock(stock: DataFrame, qty: float = 5) -> DataFrame:
 
 def low_cover(facts: DataFrame, catalog: DataFrame, days: float = 5) -> DataFrame:
     """SKUs whose lowest days of cover on the last day is at most ``days``."""
-    last = newest_date(facts)
-    agg = (facts.filter((F.col("date") == last) & F.col("sku").isNotNull() & F.col("cover_days").isNotNull())
+    agg = (with_newest(facts)
+           .filter((F.col("date") == F.col("_last")) & F.col("sku").isNotNull() & F.col("cover_days").isNotNull())
            .groupBy("sku").agg(F.min("cover_days").alias("cover_days"))
            .filter(F.col("cover_days") <= days))
     names = catalog.groupBy("sku_upper").agg(F.min("name").alias("name"))
@@ -134,14 +143,12 @@ def low_cover(facts: DataFrame, catalog: DataFrame, days: float = 5) -> DataFram
 
 def plan_pace(facts: DataFrame, channel_plan: DataFrame, pct: float = 15.0) -> DataFrame:
     """Series whose revenue this ISO week is off the pro-rated weekly plan."""
-    rows = facts.filter(F.col("channel").isNotNull() & F.col("line").isNotNull())
-    last = newest_date(rows)
-    week = iso_week_key(last)
+    rows = with_newest(facts.filter(F.col("channel").isNotNull() & F.col("line").isNotNull()))
+    week = iso_week_key(F.col("_last"))
     agg = (rows.filter(iso_week_key("date") == week)
-           .groupBy("channel", "line")
+           .groupBy("channel", "line", week.alias("week_key"))
            .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue"),
-                F.max(iso_weekday("date")).alias("days"))
-           .withColumn("week_key", week))
+                F.max(iso_weekday("date")).alias("days")))
     plan = channel_plan.select("channel", "line", "week_key", F.col("plan_revenue").cast("double").alias("plan"))
     s = (agg.join(plan, ["channel", "line", "week_key"], "inner")
          .filter(F.col("plan") > 0)

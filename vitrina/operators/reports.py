@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.calendar import as_date, iso_week_key
-from vitrina.operators.detectors import newest_date, ranked
+from vitrina.operators.detectors import ranked, with_newest
 
 # Expense items reported against revenue.
 EXPENSE_ITEMS = ("cogs", "commission", "acquiring", "logistics_fwd", "logistics_rev", "deductions", "ad_spend")
@@ -44,12 +44,14 @@ def split_periods(facts: DataFrame, period: int = 14, date_range=None) -> DataFr
         cur_lo, cur_hi = F.lit(start), F.lit(end)
         prev_lo, prev_hi = F.lit(start - dt.timedelta(days=n)), F.lit(start - dt.timedelta(days=1))
     else:
-        last = newest_date(facts)
+        facts = with_newest(facts)
+        last = F.col("_last")
         cur_lo, cur_hi = F.date_sub(last, period - 1), last
         prev_lo, prev_hi = F.date_sub(last, 2 * period - 1), F.date_sub(last, period)
     tag = (F.when(d.between(cur_lo, cur_hi), F.lit("current"))
             .when(d.between(prev_lo, prev_hi), F.lit("previous")))
-    return facts.withColumn("period", tag).filter(F.col("period").isNotNull())
+    out = facts.withColumn("period", tag).filter(F.col("period").isNotNull())
+    return out.drop("_last") if "_last" in out.columns else out
 
 
 def _in(period: str, c):
@@ -157,8 +159,8 @@ def expenses_by_series(tagged: DataFrame, items=EXPENSE_ITEMS, top: int = 12) ->
 
 def period_days(facts: DataFrame, days: int) -> DataFrame:
     """Rows of the ``days`` dates ending on the newest date."""
-    last = newest_date(facts)
-    return facts.filter(F.col("date").between(F.date_sub(last, days - 1), last))
+    rows = with_newest(facts)
+    return rows.filter(F.col("date").between(F.date_sub("_last", days - 1), F.col("_last"))).drop("_last")
 
 
 def metric_grain(facts: DataFrame) -> DataFrame:
@@ -186,28 +188,24 @@ def metric_grain(facts: DataFrame) -> DataFrame:
 def pair_correlations(grain: DataFrame, group=(), metrics=CORRELATION_METRICS) -> DataFrame:
     """Pearson r for every metric pair over rows where both are non-null.
 
-    One aggregation computes, per pair, the count, co-moments (``regr_*``)
-    and the min/max of each side (to detect a constant metric exactly); the
-    pairs are then unpivoted. r is null for a constant metric.
+    Each grain row is unpivoted into its 36 (a, b) pairs with both values
+    present; one aggregation per (group, pair) then takes the count, the
+    co-moments (``regr_*``) and each side's min/max, which detect a constant
+    metric exactly. r is null for a constant metric.
     """
     pairs = list(itertools.combinations(metrics, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [F.regr_count(F.col(b), F.col(a)).alias(f"n{i}"),
-                 F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy{i}"),
-                 F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx{i}"),
-                 F.regr_syy(F.col(b), F.col(a)).alias(f"syy{i}"),
-                 F.min(F.when(both, F.col(a))).alias(f"amin{i}"), F.max(F.when(both, F.col(a))).alias(f"amax{i}"),
-                 F.min(F.when(both, F.col(b))).alias(f"bmin{i}"), F.max(F.when(both, F.col(b))).alias(f"bmax{i}")]
-    one = grain.groupBy(*group).agg(*aggs)
-    structs = []
-    for i, (a, b) in enumerate(pairs):
-        constant = (F.col(f"amin{i}") == F.col(f"amax{i}")) | (F.col(f"bmin{i}") == F.col(f"bmax{i}"))
-        r = F.when(~constant, F.try_divide(F.col(f"sxy{i}"), F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}"))))
-        structs.append(F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), r.alias("r"),
-                                F.col(f"n{i}").cast("bigint").alias("n")))
-    return one.select(*group, F.explode(F.array(*structs)).alias("p")).select(*group, "p.*")
+    entries = F.array(*[F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"),
+                                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                        for a, b in pairs])
+    long = (grain.select(*group, F.inline(entries))
+            .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    stats = long.groupBy(*group, "metric_a", "metric_b").agg(
+        F.count(F.lit(1)).alias("n"), F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"), F.min("x").alias("xmin"), F.max("x").alias("xmax"),
+        F.min("y").alias("ymin"), F.max("y").alias("ymax"))
+    constant = (F.col("xmin") == F.col("xmax")) | (F.col("ymin") == F.col("ymax"))
+    r = F.when(~constant, F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+    return stats.select(*group, "metric_a", "metric_b", r.alias("r"), F.col("n").cast("bigint").alias("n"))
 
 
 def metric_correlations(facts: DataFrame, period: int = 60, min_abs: float = 0.4, min_n: int = 15,
