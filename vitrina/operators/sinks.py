@@ -24,6 +24,21 @@ from vitrina.functions.cleaning import identity_digest, is_empty
 MANIFEST_SCHEMA = "version string, published_at timestamp, seq bigint"
 
 
+def clustered(df: DataFrame, partition_by, buckets: int = 1) -> DataFrame:
+    """Cluster rows by their output partition before a partitioned write.
+
+    Without this every task writes a file for every partition value it
+    holds (tasks x values small files). ``buckets`` > 1 spreads each value
+    over that many tasks, for values too large for one task (a hot day).
+    """
+    if not partition_by:
+        return df
+    if buckets <= 1:
+        return df.repartition(*[F.col(c) for c in partition_by])
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    return df.repartition(*[F.col(c) for c in partition_by], salt)
+
+
 class VersionedTable:
     """A Parquet table whose content changes only by publishing a new version."""
 
@@ -56,10 +71,10 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(self.version_path(version))
 
-    def stage(self, df: DataFrame, partition_by=None) -> str:
+    def stage(self, df: DataFrame, partition_by=None, buckets: int = 1) -> str:
         """Write ``df`` as an unpublished version; returns its name."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
+        writer = clustered(df, partition_by, buckets).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(version))
@@ -69,9 +84,9 @@ class VersionedTable:
         row = [(version, dt.datetime.now(dt.timezone.utc), time.time_ns())]
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
 
-    def replace(self, df: DataFrame, partition_by=None) -> DataFrame:
+    def replace(self, df: DataFrame, partition_by=None, buckets: int = 1) -> DataFrame:
         """Stage and publish ``df``; returns the published table read back."""
-        version = self.stage(df, partition_by)
+        version = self.stage(df, partition_by, buckets)
         self.publish(version)
         return self.spark.read.parquet(self.version_path(version))
 

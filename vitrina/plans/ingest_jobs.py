@@ -10,7 +10,7 @@ from vitrina.functions import cleaning as cl
 from vitrina.functions.calendar import utc_day
 from vitrina.functions.schema import conform
 from vitrina.operators import nested as nx
-from vitrina.operators.sinks import VersionedTable, snapshot_history, upsert
+from vitrina.operators.sinks import VersionedTable, clustered, snapshot_history, upsert
 from vitrina.plans.facts_jobs import deduped_facts
 from vitrina.session import new_run_folder
 
@@ -190,7 +190,7 @@ def snapshot_daily(spark: SparkSession, folder: str, out_dir: str | None = None)
     root = _root(spark, out_dir, "postings_history")
     pulls = read_postings(spark, folder).drop("products", "financial_data")
     history = snapshot_history(pulls, ("client_id", "posting_number"))
-    (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(history, ["snapshot_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(f"{root}/history"))
     current = VersionedTable(spark, f"{root}/current")
     current.replace(upsert(current.read(), pulls, ("client_id", "posting_number"), "fetched_at"))

@@ -9,7 +9,7 @@ from vitrina.catalog import Tables
 from vitrina.functions.schema import conform
 from vitrina.functions import cleaning as cl
 from vitrina.operators import ledger as lg
-from vitrina.operators.sinks import first_loads
+from vitrina.operators.sinks import clustered, first_loads
 from vitrina.plans.facts_jobs import AS_OF
 from vitrina.session import new_run_folder
 
@@ -19,7 +19,7 @@ LEDGER_COLUMNS = ("accrual_id string, client_id string, date date, service_group
                   "delivery_hours double, amount decimal(18,4)")
 
 
-def sync_ledger(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def sync_ledger(spark: SparkSession, folder: str, out_dir: str | None = None, buckets: int = 1) -> DataFrame:
     """Load the ledger into an append-only table, each distinct entry once.
 
     Loading the pulls day by day in fetch order appends an entry on the day
@@ -31,7 +31,7 @@ def sync_ledger(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     root = out_dir.rstrip("/") if out_dir else new_run_folder(spark, "ledger")
     entries = Tables(spark, folder).ledger_entries
     new = first_loads(entries, lg.identity_columns(entries))
-    new.write.mode("append").partitionBy("loaded_on").parquet(f"{root}/ledger")
+    clustered(new, ["loaded_on"], buckets).write.mode("append").partitionBy("loaded_on").parquet(f"{root}/ledger")
     stored = spark.read.parquet(f"{root}/ledger")
     return conform(stored, LEDGER_COLUMNS + ", loaded_on date, row_hash string")
 

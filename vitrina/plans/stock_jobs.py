@@ -87,14 +87,19 @@ def union_frame(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     return deduped_facts(spark, folder).unionByName(own_rows_frame(spark, folder, as_of), allowMissingColumns=True)
 
 
-def calendar_frame(dates: DataFrame) -> DataFrame:
-    """Calendar attributes for the dates present in the mart."""
-    d = F.col("date")
-    return dates.select("date").distinct().select(
-        "date", F.year(d).alias("year"), (F.year(d) * 100 + F.month(d)).alias("month_key"),
-        iso_week_key(d).alias("week_key"), iso_weekday(d).alias("day_no"),
-        F.date_format(d, "yyyy-MM").alias("month"), F.date_format(d, "dd.MM").alias("day"),
-        F.concat(F.lit("W"), F.lpad((iso_week_key(d) % 100).cast("string"), 2, "0")).alias("week_short"))
+def calendar_columns(date_col: str = "date") -> dict:
+    """Calendar attributes of a date: year, month key, ISO week key, ISO day number, labels.
+
+    They are pure functions of the date, so the mart computes them in place
+    instead of joining a calendar table.
+    """
+    d = F.col(date_col)
+    week = iso_week_key(d)
+    return {
+        "year": F.year(d), "month_key": F.year(d) * 100 + F.month(d), "week_key": week,
+        "day_no": iso_weekday(d), "month": F.date_format(d, "yyyy-MM"), "day": F.date_format(d, "dd.MM"),
+        "week_short": F.concat(F.lit("W"), F.lpad((week % 100).cast("string"), 2, "0")),
+    }
 
 
 def transit_receivables_frame(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 14,
@@ -133,9 +138,9 @@ def sales_mart_frame(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame
     """The wide daily sales mart: union of channel and own-stock rows plus
     catalogue, calendar, channel plan, all-channel plan and transit.
 
-    All five joins are left joins on dimension keys, so the mart never adds
-    or loses union rows; repeated plan and transit values are totalled with
-    ``total_repeated_measure``.
+    The dimension joins are left joins on keys that are unique on the
+    dimension side, so the mart never adds or loses union rows; repeated
+    plan and transit values are totalled with ``total_repeated_measure``.
     """
     t = Tables(spark, folder)
     rows = union_frame(spark, folder, as_of).withColumn("sku_upper", F.upper("sku"))
@@ -143,11 +148,10 @@ def sales_mart_frame(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame
            .agg(F.min("sku").alias("catalog_sku"), F.min("name").alias("name"), F.min("line").alias("catalog_line")))
     rows = (rows.join(cat, "sku_upper", "left")
             .withColumn("line", F.coalesce(F.col("line"), F.col("catalog_line"))).drop("catalog_line"))
-    cal = calendar_frame(rows)
     plan = plans.plan_by_channel(t.plan_targets)
     total = plans.plan_total(t.plan_targets)
     transit = transit_receivables_frame(spark, folder, as_of).withColumnRenamed("sku", "sku_upper")
-    return (rows.join(cal, "date", "left")
+    return (rows.withColumns(calendar_columns())
             .join(plan, ["channel", "line", "week_key"], "left")
             .join(total, ["line", "week_key"], "left")
             .join(transit, "sku_upper", "left")
@@ -223,10 +227,11 @@ def sales_mart(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     return sales_mart_frame(spark, folder, as_of)
 
 
-def refresh_sales_mart(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+def refresh_sales_mart(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: str | None = None,
+                       buckets: int = 1) -> DataFrame:
     """Rebuild the sales mart and publish it as the new mart table, partitioned by date."""
     table = VersionedTable(spark, f"{_out(spark, out_dir, 'sales_mart')}/sales_mart")
-    return table.replace(sales_mart_frame(spark, folder, as_of), partition_by=("date",))
+    return table.replace(sales_mart_frame(spark, folder, as_of), partition_by=("date",), buckets=buckets)
 
 
 def transit_receivables(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
