@@ -110,3 +110,23 @@ def test_low_stock_orders_nulls_last(spark):
             (day(1), "i6", "w1", "A-5", "Склад", Decimal("0"), None)]
     out = detectors.low_stock(spark.createDataFrame(data, schema), qty=5).collect()
     assert [(r["item_id"], r["rank"]) for r in out] == [("i2", 1), ("i1", 2), ("i3", 3)]
+
+
+def test_daily_run_keeps_each_section_in_its_own_order(spark, data_root, tmp_path):
+    from vitrina.plans import facts_jobs, report_jobs, stock_jobs
+    folder = f"{data_root}/sf0.01"
+    run = report_jobs.daily_report_run(spark, folder, k=3, out_dir=str(tmp_path))
+    got = {}
+    for r in run.orderBy("section", "rank").collect():
+        got.setdefault(r["section"], []).append(r)
+    anomalies = facts_jobs.revenue_anomalies(spark, folder).orderBy("rank").limit(3).collect()
+    assert [(r["channel"], r["line"], r["value"]) for r in got.get("revenue_anomalies", [])] == \
+        [(r["channel"], r["line"], r["revenue"]) for r in anomalies]
+    movers = facts_jobs.top_movers(spark, folder).orderBy("rank").limit(3).collect()
+    assert [(r["sku"], r["value"], r["baseline"]) for r in got.get("top_movers", [])] == \
+        [(r["sku"], r["last_revenue"], r["prev_revenue"]) for r in movers]
+    pace = facts_jobs.plan_pace(spark, folder).orderBy("rank").limit(3).collect()
+    assert [(r["channel"], r["line"], r["change_pct"]) for r in got.get("plan_pace", [])] == \
+        [(r["channel"], r["line"], r["pct_dev"]) for r in pace]
+    assert len({(r["report_date"], r["stale"]) for r in run.collect()}) == 1
+    assert all(r["rank"] <= 3 for r in run.collect())

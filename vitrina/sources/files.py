@@ -193,6 +193,7 @@ def attach_file_metadata(rows: DataFrame, file_col: str = "file_path", folder_pa
     dropped, as the loader skips them); the period comes from the first cell
     when given, else from the file name, and ``date`` is its start; the
     campaign id is the number before ``_<from>-<to>`` in the file name.
+    Rows that carry no ``date`` of their own get the period start as date.
     """
     path = F.col(file_col)
     name = F.regexp_extract(path, r"([^/]*)$", 1)
@@ -207,6 +208,7 @@ def attach_file_metadata(rows: DataFrame, file_col: str = "file_path", folder_pa
         "campaign_id": F.when(F.regexp_extract(name, campaign_pattern, 1) != "",
                               F.regexp_extract(name, campaign_pattern, 1)).cast("bigint"),
     })
-    out = out.withColumn("date", F.col("period_start"))
+    if "date" not in rows.columns:
+        out = out.withColumn("date", F.col("period_start"))
     out = out.withColumn("multi_day", F.coalesce(F.col("period_end") > F.col("period_start"), F.lit(False)))
     return out.filter(F.col("client_id").isNotNull())
