@@ -113,7 +113,7 @@ def test_low_stock_orders_nulls_last(spark):
 
 
 def test_daily_run_keeps_each_section_in_its_own_order(spark, data_root, tmp_path):
-    from vitrina.plans import facts_jobs, report_jobs, stock_jobs
+    from vitrina.plans import facts_jobs, report_jobs
     folder = f"{data_root}/sf0.01"
     run = report_jobs.daily_report_run(spark, folder, k=3, out_dir=str(tmp_path))
     got = {}

@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from vitrina.operators import inventory as inv
@@ -138,3 +137,22 @@ def test_end_of_day_stock_drops_deletes_first(spark):
     assert out[dt.date(2026, 11, 30)]["available"] == Decimal("7")
     assert out[dt.date(2026, 12, 1)]["available"] == Decimal("8")
     assert out[dt.date(2026, 11, 30)]["article"] == " art-1" and out[dt.date(2026, 11, 30)]["warehouse"] == "Склад "
+
+
+def test_partitioned_upsert_rewrites_only_touched_partitions(spark, tmp_path):
+    from vitrina.operators.sinks import PartitionedTable, upsert_partitions
+    schema = "k string, day date, seq timestamp, v bigint"
+    part = F.date_format("day", "yyyy-MM")
+    table = PartitionedTable(spark, str(tmp_path / "t"))
+    b1 = spark.createDataFrame([("a", dt.date(2026, 10, 5), ts(0), 1), ("b", dt.date(2026, 11, 5), ts(0), 2)], schema)
+    b2 = spark.createDataFrame([("b", dt.date(2026, 11, 5), ts(1), 3), ("c", dt.date(2026, 11, 6), ts(1), 4)], schema)
+    upsert_partitions(table, b1, ["k", "day"], "seq", part)
+    before = table.current()
+    got = upsert_partitions(table, b2, ["k", "day"], "seq", part)
+    after = table.current()
+    assert after["2026-10"] == before["2026-10"] and after["2026-11"] != before["2026-11"]
+    assert {(r["k"], r["v"]) for r in got.collect()} == {("a", 1), ("b", 3), ("c", 4)}
+    one = upsert(None, b1.unionByName(b2), ["k", "day"], "seq")
+    same(got.select(*one.columns), one)
+    upsert_partitions(table, b2, ["k", "day"], "seq", part)
+    same(table.read().select(*one.columns), one)

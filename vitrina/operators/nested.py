@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.functions.calendar import utc_day
 
 AD_KEY = ("client_id", "advert_id", "date", "app_type", "nm_id")
 AD_METRICS = ("name", "views", "clicks", "atbs", "orders", "sum", "sum_price")

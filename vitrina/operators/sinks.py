@@ -91,6 +91,79 @@ class VersionedTable:
         return self.spark.read.parquet(self.version_path(version))
 
 
+PART_MANIFEST_SCHEMA = "part string, version string, published_at timestamp, seq bigint"
+
+
+class PartitionedTable:
+    """A Parquet table whose partitions are replaced independently.
+
+    A write stages a version folder holding only the partitions it replaces,
+    then appends one manifest row per partition. Readers take, per
+    partition, the newest published version. A merge therefore reads and
+    rewrites only the partitions its batch touches: with a partition derived
+    from the key (a month of the key's date, or a hash bucket of the key),
+    a daily batch of recent facts rewrites a month or two, not the table.
+    """
+
+    PART = "_part"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.root}/_manifest"
+
+    def current(self) -> dict[str, str]:
+        """Partition -> newest published version (one row per partition)."""
+        try:
+            manifest = self.spark.read.schema(PART_MANIFEST_SCHEMA).parquet(self.manifest_path)
+        except Exception:
+            return {}
+        rows = manifest.groupBy("part").agg(F.max_by("version", "seq").alias("v")).collect()
+        return {r["part"]: r["v"] for r in rows}
+
+    def _path(self, version: str, part: str) -> str:
+        return f"{self.root}/version={version}/{self.PART}={part}"
+
+    def read(self, parts=None) -> DataFrame | None:
+        """The published rows, optionally of some partitions only (their files alone are listed)."""
+        current = self.current()
+        wanted = [p for p in current if parts is None or p in set(parts)]
+        if not wanted:
+            return None
+        paths = [self._path(current[p], p) for p in wanted]
+        return self.spark.read.parquet(*paths)
+
+    def replace_parts(self, df: DataFrame, part: "F.Column", parts) -> str:
+        """Write ``df`` as the new content of ``parts`` and publish it."""
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        staged = df.withColumn(self.PART, part.cast("string"))
+        (staged.repartition(F.col(self.PART)).write.mode("errorifexists").partitionBy(self.PART)
+         .parquet(f"{self.root}/version={version}"))
+        now, seq = dt.datetime.now(dt.timezone.utc), time.time_ns()
+        rows = [(str(p), version, now, seq) for p in parts]
+        self.spark.createDataFrame(rows, PART_MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        return version
+
+
+def upsert_partitions(table: PartitionedTable, batch: DataFrame, keys, seq: str, part, **kw) -> DataFrame:
+    """Merge ``batch`` into ``table``, touching only the partitions present in the batch.
+
+    ``part`` is a Column computed from key columns only, so every version of
+    a key lives in one partition. The list of touched partitions is a small
+    driver-side result (one value per partition).
+    """
+    parts = [r[0] for r in batch.select(part.cast("string")).distinct().collect()]
+    if not parts:
+        return table.read()
+    stored = table.read(parts)
+    merged = upsert(stored, batch, keys, seq, **kw)
+    table.replace_parts(merged, part, parts)
+    return table.read()
+
+
 def _presence(df: DataFrame, columns, present_col: str | None) -> dict:
     """Per column, whether a record carries that field."""
     out = {}

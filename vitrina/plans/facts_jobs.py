@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.catalog import Tables
-from vitrina.functions.calendar import as_date, iso_week_key
+from vitrina.functions.calendar import iso_week_key
 from vitrina.functions.schema import conform
 from vitrina.operators import detectors, facts as fx, plans
 

@@ -10,7 +10,8 @@ from vitrina.functions import cleaning as cl
 from vitrina.functions.calendar import utc_day
 from vitrina.functions.schema import conform
 from vitrina.operators import nested as nx
-from vitrina.operators.sinks import VersionedTable, clustered, snapshot_history, upsert
+from vitrina.operators.sinks import (PartitionedTable, VersionedTable, clustered, snapshot_history, upsert,
+                                     upsert_partitions)
 from vitrina.plans.facts_jobs import deduped_facts
 from vitrina.session import new_run_folder
 
@@ -164,12 +165,21 @@ def enrich_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
     return charges.join(campaigns, ["client_id", "advert_id"], "left")
 
 
+def posting_bucket(buckets: int = 64):
+    """Partition of a posting: a hash bucket of its key, so a key never moves."""
+    return F.pmod(F.xxhash64("client_id", "posting_number"), F.lit(buckets))
+
+
 def upsert_overwrite(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Posting headers merged by (tenant, posting): the latest pull wins, present fields overwrite."""
-    table = VersionedTable(spark, f"{_root(spark, out_dir, 'postings_current')}/postings_current")
+    """Posting headers merged by (tenant, posting): the latest pull wins, present fields overwrite.
+
+    The table is partitioned by a hash bucket of the key; a batch rewrites
+    only the buckets it touches.
+    """
+    table = PartitionedTable(spark, f"{_root(spark, out_dir, 'postings_current')}/postings_current")
     batch = read_postings(spark, folder).drop("products", "financial_data")
-    merged = upsert(table.read(), batch, ("client_id", "posting_number"), "fetched_at")
-    return conform(table.replace(merged), POSTING_HEADER)
+    merged = upsert_partitions(table, batch, ("client_id", "posting_number"), "fetched_at", posting_bucket())
+    return conform(merged, POSTING_HEADER)
 
 
 FACT_COLUMNS = ("channel string, sku string, date date, line string, ordered_qty bigint, returned_qty bigint, "
@@ -178,11 +188,16 @@ FACT_COLUMNS = ("channel string, sku string, date date, line string, ordered_qty
 
 
 def upsert_skip_empty(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Channel facts merged by (channel, sku, date) where empty values never overwrite."""
-    table = VersionedTable(spark, f"{_root(spark, out_dir, 'facts_current')}/facts_current")
+    """Channel facts merged by (channel, sku, date) where empty values never overwrite.
+
+    The table is partitioned by the month of the fact date, part of the key,
+    so a batch of recent extracts rewrites only recent months.
+    """
+    table = PartitionedTable(spark, f"{_root(spark, out_dir, 'facts_current')}/facts_current")
     batch = Tables(spark, folder).channel_facts.filter(F.col("sku").isNotNull())
-    merged = upsert(table.read(), batch, ("channel", "sku", "date"), "extracted_at", skip_empty=True)
-    return conform(table.replace(merged), FACT_COLUMNS)
+    month = F.date_format("date", "yyyy-MM")
+    merged = upsert_partitions(table, batch, ("channel", "sku", "date"), "extracted_at", month, skip_empty=True)
+    return conform(merged, FACT_COLUMNS)
 
 
 def snapshot_daily(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -192,8 +207,8 @@ def snapshot_daily(spark: SparkSession, folder: str, out_dir: str | None = None)
     history = snapshot_history(pulls, ("client_id", "posting_number"))
     (clustered(history, ["snapshot_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(f"{root}/history"))
-    current = VersionedTable(spark, f"{root}/current")
-    current.replace(upsert(current.read(), pulls, ("client_id", "posting_number"), "fetched_at"))
+    current = PartitionedTable(spark, f"{root}/current")
+    upsert_partitions(current, pulls, ("client_id", "posting_number"), "fetched_at", posting_bucket())
     return conform(spark.read.parquet(f"{root}/history"),
                    "snapshot_date date, client_id string, posting_number string, status string, "
                    "in_process_at timestamp, shipment_date timestamp, fetched_at timestamp")
