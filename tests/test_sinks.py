@@ -156,3 +156,15 @@ def test_partitioned_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     same(got.select(*one.columns), one)
     upsert_partitions(table, b2, ["k", "day"], "seq", part)
     same(table.read().select(*one.columns), one)
+
+
+def test_ingest_replay_changes_nothing(spark, data_root, tmp_path):
+    from vitrina.plans import ingest_jobs
+    folder = f"{data_root}/odd"
+    first = ingest_jobs.ingest_ad_statistics(spark, folder, out_dir=str(tmp_path / "ads"))
+    snapshot = spark.createDataFrame(first.collect(), first.schema)
+    again = ingest_jobs.ingest_ad_statistics(spark, folder, out_dir=str(tmp_path / "ads"))
+    same(again, snapshot)
+    lines = ingest_jobs.ingest_postings(spark, folder, out_dir=str(tmp_path / "lines"))
+    kept = spark.createDataFrame(lines.collect(), lines.schema)
+    same(ingest_jobs.ingest_postings(spark, folder, out_dir=str(tmp_path / "lines")), kept)

@@ -148,22 +148,25 @@ class PartitionedTable:
         return version
 
 
-def upsert_partitions(table: PartitionedTable, batch: DataFrame, keys, seq: str, part, **kw) -> DataFrame:
-    """Merge ``batch`` into ``table``, touching only the partitions present in the batch.
+def merge_partitions(table: PartitionedTable, batch: DataFrame, part, merge) -> DataFrame:
+    """Apply ``merge(stored_rows_or_None, batch)`` to the partitions present in the batch.
 
     ``part`` is a Column computed from key columns only, so every version of
     a key lives in one partition. The list of touched partitions is a small
-    driver-side result (one value per partition).
+    driver-side result (one value per partition). Returns the whole table.
     """
     parts = [r[0] for r in batch.select(part.cast("string")).distinct().collect()]
     if not parts:
         return table.read()
-    stored = table.read(parts)
-    merged = upsert(stored, batch, keys, seq, **kw)
-    table.replace_parts(merged, part, parts)
+    table.replace_parts(merge(table.read(parts), batch), part, parts)
     return table.read()
 
 
+def upsert_partitions(table: PartitionedTable, batch: DataFrame, keys, seq: str, part, **kw) -> DataFrame:
+    """``upsert`` applied partition by partition (see ``merge_partitions``)."""
+    return merge_partitions(table, batch, part, lambda stored, b: upsert(stored, b, keys, seq, **kw))
+
+
 def _presence(df: DataFrame, columns, present_col: str | None) -> dict:
     """Per column, whether a record carries that field."""
     out = {}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.catalog import Tables, table_path
@@ -10,7 +10,7 @@ from vitrina.functions import cleaning as cl
 from vitrina.functions.calendar import utc_day
 from vitrina.functions.schema import conform
 from vitrina.operators import nested as nx
-from vitrina.operators.sinks import (PartitionedTable, VersionedTable, clustered, snapshot_history, upsert,
+from vitrina.operators.sinks import (PartitionedTable, clustered, merge_partitions, snapshot_history,
                                      upsert_partitions)
 from vitrina.plans.facts_jobs import deduped_facts
 from vitrina.session import new_run_folder
@@ -58,13 +58,15 @@ def ingest_ad_statistics(spark: SparkSession, folder: str, out_dir: str | None =
     rows = nx.explode_ad_hierarchy(read_ad_pages(spark, folder))
     marked = nx.with_failed_keys(rows, nx.AD_KEY)
     marked.filter(~F.col("accepted")).drop("accepted").write.mode("append").parquet(f"{root}/quarantine")
-    accepted = marked.filter(F.col("accepted")).drop("accepted", "failed")
-    table = VersionedTable(spark, f"{root}/ad_statistics")
-    stored = table.read()
-    batch = nx.latest_per_key(accepted, nx.AD_KEY, F.struct("fetched_at", "sum", "views"))
-    if stored is not None:
-        batch = nx.latest_per_key(stored.unionByName(batch), nx.AD_KEY, F.struct("fetched_at", "sum", "views"))
-    published = table.replace(conform(batch, AD_STATS))
+    accepted = conform(marked.filter(F.col("accepted")), AD_STATS)
+    table = PartitionedTable(spark, f"{root}/ad_statistics")
+    order = F.struct("fetched_at", "sum", "views")
+
+    def merge(stored, batch):
+        rows = batch if stored is None else stored.select(*batch.columns).unionByName(batch)
+        return conform(nx.latest_per_key(rows, nx.AD_KEY, order), AD_STATS)
+
+    published = merge_partitions(table, accepted, F.date_format("date", "yyyy-MM"), merge)
     audit = marked.agg(F.count(F.lit(1)).alias("received"), F.count_if(~F.col("accepted")).alias("rejected"),
                        F.count_distinct(F.when(F.col("accepted"), F.struct(*nx.AD_KEY))).alias("distinct_keys"))
     audit.withColumn("written", F.col("distinct_keys")).write.mode("append").parquet(f"{root}/load_audit")
@@ -76,11 +78,17 @@ def ingest_postings(spark: SparkSession, folder: str, out_dir: str | None = None
     root = _root(spark, out_dir, "posting_lines")
     postings = read_postings(spark, folder)
     lines = conform(nx.explode_posting_lines(postings), POSTING_LINES)
-    table = VersionedTable(spark, f"{root}/posting_lines")
-    stored = table.read()
-    if stored is not None:
-        lines = conform(nx.latest_per_key(stored.unionByName(lines), nx.POSTING_KEY, F.col("fetched_at")), POSTING_LINES)
-    published = table.replace(lines)
+    table = PartitionedTable(spark, f"{root}/posting_lines")
+
+    def merge(stored, batch):
+        if stored is None:
+            return batch
+        # A newer pull replaces all lines of its posting.
+        newest = F.max("fetched_at").over(Window.partitionBy("client_id", "posting_number"))
+        rows = stored.select(*batch.columns).unionByName(batch)
+        return rows.withColumn("_newest", newest).filter(F.col("fetched_at") == F.col("_newest")).drop("_newest")
+
+    published = merge_partitions(table, lines, posting_bucket(), merge)
     postings.agg(F.count(F.lit(1)).alias("received")).crossJoin(
         published.agg(F.count(F.lit(1)).alias("written"),
                       F.count_distinct(F.struct(*nx.POSTING_KEY)).alias("distinct_keys"))
