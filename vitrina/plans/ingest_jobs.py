@@ -86,7 +86,8 @@ def ingest_postings(spark: SparkSession, folder: str, out_dir: str | None = None
         # A newer pull replaces all lines of its posting.
         newest = F.max("fetched_at").over(Window.partitionBy("client_id", "posting_number"))
         rows = stored.select(*batch.columns).unionByName(batch)
-        return rows.withColumn("_newest", newest).filter(F.col("fetched_at") == F.col("_newest")).drop("_newest")
+        rows = rows.withColumn("_newest", newest).filter(F.col("fetched_at") == F.col("_newest")).drop("_newest")
+        return conform(nx.latest_per_key(rows, nx.POSTING_KEY, F.struct("fetched_at", "line_no")), POSTING_LINES)
 
     published = merge_partitions(table, lines, posting_bucket(), merge)
     postings.agg(F.count(F.lit(1)).alias("received")).crossJoin(
