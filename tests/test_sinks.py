@@ -168,3 +168,10 @@ def test_ingest_replay_changes_nothing(spark, data_root, tmp_path):
     lines = ingest_jobs.ingest_postings(spark, folder, out_dir=str(tmp_path / "lines"))
     kept = spark.createDataFrame(lines.collect(), lines.schema)
     same(ingest_jobs.ingest_postings(spark, folder, out_dir=str(tmp_path / "lines")), kept)
+
+
+def test_ledger_sync_rerun_appends_nothing(spark, data_root, tmp_path):
+    from vitrina.plans import ledger_jobs
+    folder = f"{data_root}/odd"
+    first = ledger_jobs.sync_ledger(spark, folder, out_dir=str(tmp_path)).count()
+    assert ledger_jobs.sync_ledger(spark, folder, out_dir=str(tmp_path)).count() == first

@@ -8,7 +8,7 @@ from vitrina.catalog import Tables
 from vitrina.functions.schema import conform
 from vitrina.functions import cleaning as cl
 from vitrina.operators import ledger as lg
-from vitrina.operators.sinks import clustered, first_loads
+from vitrina.operators.sinks import append_new_by_hash, clustered
 from vitrina.plans.facts_jobs import AS_OF
 from vitrina.session import new_run_folder
 
@@ -24,12 +24,17 @@ def sync_ledger(spark: SparkSession, folder: str, out_dir: str | None = None, bu
     Loading the pulls day by day in fetch order appends an entry on the day
     it is first seen; computing each identity's first fetch day in one
     aggregation gives exactly that table in a single pass, which is how an
-    empty ledger is seeded. Later batches go through ``append_new_by_hash``.
+    empty ledger is seeded. Run again on the same ``out_dir``, only entries
+    whose digest is not stored yet are appended.
     The table is partitioned by load day and only ever appended to.
     """
     root = out_dir.rstrip("/") if out_dir else new_run_folder(spark, "ledger")
     entries = Tables(spark, folder).ledger_entries
-    new = first_loads(entries, lg.identity_columns(entries))
+    try:
+        stored = spark.read.parquet(f"{root}/ledger")
+    except Exception:
+        stored = None
+    new = append_new_by_hash(stored, entries, lg.identity_columns(entries))
     clustered(new, ["loaded_on"], buckets).write.mode("append").partitionBy("loaded_on").parquet(f"{root}/ledger")
     stored = spark.read.parquet(f"{root}/ledger")
     return conform(stored, LEDGER_COLUMNS + ", loaded_on date, row_hash string")
