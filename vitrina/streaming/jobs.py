@@ -20,6 +20,7 @@ from vitrina.functions.calendar import utc_day
 from vitrina.functions.cleaning import identity_digest
 from vitrina.operators.inventory import STOCK_KEY, STOCK_QTY
 from vitrina.operators.nested import AD_KEY
+from vitrina.operators.sinks import clustered
 
 BATCHES = "_batches"
 
@@ -73,7 +74,7 @@ def ledger_sync_batch(sink: str, lookback: dt.timedelta, identity=LEDGER_IDENTIT
                           .filter(F.col("first_fetched_at") >= F.lit(low - lookback))
                           .select("row_hash"))
                 new = new.join(recent, "row_hash", "left_anti")
-        new.write.mode("overwrite").partitionBy("first_day").parquet(_batch_path(sink, batch_id))
+        clustered(new, ["first_day"]).write.mode("overwrite").partitionBy("first_day").parquet(_batch_path(sink, batch_id))
     return step
 
 
