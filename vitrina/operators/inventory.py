@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.calendar import as_date, utc_day
@@ -107,13 +107,18 @@ def value_stock(stock: DataFrame, unit_cost: DataFrame, qty_cols) -> DataFrame:
 
 
 def valued_own_stock(eod: DataFrame, transit: DataFrame, unit_cost: DataFrame) -> DataFrame:
-    """End-of-day stock with SKU, transit on each pair's newest day, and values."""
+    """End-of-day stock with SKU, transit on each pair's newest day, and values.
+
+    The newest date is looked up only for (warehouse, SKU) pairs that have
+    transit, with a partial aggregation, and attached by a left join on
+    (warehouse, SKU, date). No window spans all stock rows, so rows without
+    a SKU (unknown articles) never gather in one partition.
+    """
     stock = eod.withColumn("sku", F.upper("article"))
-    newest = F.max("date").over(Window.partitionBy("sku", "warehouse"))
-    stock = (stock.withColumn("_newest", newest)
-             .join(transit, ["warehouse", "sku"], "left")
-             .withColumn("in_transit", F.when(F.col("date") == F.col("_newest"), F.col("in_transit")))
-             .drop("_newest"))
+    newest = (stock.join(transit.select("warehouse", "sku"), ["warehouse", "sku"], "left_semi")
+              .groupBy("warehouse", "sku").agg(F.max("date").alias("date")))
+    on_newest = newest.join(transit, ["warehouse", "sku"], "inner")
+    stock = stock.join(on_newest, ["warehouse", "sku", "date"], "left")
     valued = value_stock(stock, unit_cost, ("available", "reserved", "shipping", "total", "in_transit"))
     return valued.select("date", *STOCK_KEY, "sku", "warehouse", *STOCK_QTY, "in_transit", "unit_cost",
                          "available_value", "reserved_value", "shipping_value", "total_value",
