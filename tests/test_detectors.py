@@ -130,3 +130,17 @@ def test_daily_run_keeps_each_section_in_its_own_order(spark, data_root, tmp_pat
         [(r["channel"], r["line"], r["pct_dev"]) for r in pace]
     assert len({(r["report_date"], r["stale"]) for r in run.collect()}) == 1
     assert all(r["rank"] <= 3 for r in run.collect())
+
+
+def test_ranking_at_scale_matches_one_window_over_many_partitions(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    # Repeated values, nulls and empty partitions: the numbers must still be 1..n in order.
+    rows = [(i % 7 if i % 11 else None, f"k{i % 5}", i) for i in range(500)]
+    df = spark.createDataFrame(rows, "v int, k string, id int").repartition(13)
+    order = (F.col("v").asc_nulls_last(), F.col("k").desc(), F.col("id"))
+    got = {r["id"]: r["rank"] for r in detectors.ranked_at_scale(df, *order).collect()}
+    want = {r["id"]: r["rank"] for r in df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want
+    assert sorted(got.values()) == list(range(1, 501))
+    assert detectors.ranked_at_scale(df.filter(F.lit(False)), *order).count() == 0

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.calendar import as_date, iso_week_key, iso_weekday
 from vitrina.functions.cleaning import percent_to_double
+from vitrina.session import scratch_root
 
 
 def newest_date(df: DataFrame, column: str = "date"):
@@ -34,10 +35,38 @@ def with_newest(df: DataFrame, source: DataFrame | None = None, name: str = "_la
 
 
 def ranked(df: DataFrame, *order) -> DataFrame:
-    """Number the rows 1.. in the given order (used on small finding sets)."""
+    """Number the rows 1.. in the given order.
+
+    For finding sets bounded by the number of series, and for top-k cuts
+    (Spark keeps only the first k rows of every partition before the rows
+    meet in one task).
+    """
     return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
+def ranked_at_scale(df: DataFrame, *order) -> DataFrame:
+    """Number the rows 1.. in the given order without gathering them in one task.
+
+    For finding sets that grow with the catalogue (stock rows, SKUs). The rows
+    are range-partitioned and sorted, and the sorted table is checkpointed to
+    the session's checkpoint folder so that its partitions stay fixed (also
+    when an executor is lost). A row's number is the count of rows in earlier
+    partitions, from a table of one row per partition that is broadcast, plus
+    its position inside its own partition.
+    """
+    scratch_root(df.sparkSession)
+    rows = (df.orderBy(*order).checkpoint(eager=True)
+            .withColumn("_part", F.spark_partition_id())
+            .withColumn("_pos", F.monotonically_increasing_id()
+                        - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    return (rows.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+            .withColumn("rank", (F.col("_offset") + F.col("_pos") + 1).cast("int"))
+            .drop("_part", "_pos", "_offset"))
+
+
 def series_daily_revenue(facts: DataFrame) -> DataFrame:
     """Revenue per (channel, line, date); a day of only nulls is 0."""
     return (facts.filter(F.col("channel").isNotNull() & F.col("line").isNotNull())
@@ -126,7 +155,7 @@ def low_stock(stock: DataFrame, qty: float = 5) -> DataFrame:
     """End-of-day own stock rows on the newest date with available <= qty."""
     rows = with_newest(stock).filter((F.col("date") == F.col("_last")) & (F.col("available") <= F.lit(qty)))
     rows = rows.select("item_id", "warehouse_id", "article", "warehouse", "available", "on_order")
-    return ranked(rows, F.col("available").asc_nulls_last(), F.col("article").asc_nulls_last(),
+    return ranked_at_scale(rows, F.col("available").asc_nulls_last(), F.col("article").asc_nulls_last(),
                   F.col("warehouse").asc_nulls_last(), F.col("item_id").asc_nulls_last())
 
 
@@ -138,7 +167,7 @@ def low_cover(facts: DataFrame, catalog: DataFrame, days: float = 5) -> DataFram
            .filter(F.col("cover_days") <= days))
     names = catalog.groupBy("sku_upper").agg(F.min("name").alias("name"))
     named = agg.join(names, F.upper(agg["sku"]) == names["sku_upper"], "left")
-    return ranked(named.select("sku", "name", "cover_days"), "cover_days", "sku")
+    return ranked_at_scale(named.select("sku", "name", "cover_days"), "cover_days", "sku")
 
 
 def plan_pace(facts: DataFrame, channel_plan: DataFrame, pct: float = 15.0) -> DataFrame:
