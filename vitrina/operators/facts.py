@@ -36,15 +36,21 @@ def dedup_facts(facts: DataFrame) -> DataFrame:
     extract remains (all of its distinct rows if several tie); rows without a
     SKU stay as they are.
 
-    One shuffle: the window hash-partitions on (channel, sku, date), and the
-    following duplicate removal groups on all columns, a superset of those
-    keys, so Spark reuses the partitioning instead of shuffling again.
+    Rows with a SKU take one shuffle: the window hash-partitions on (channel,
+    sku, date), and the following duplicate removal groups on all columns, a
+    superset of those keys, so Spark reuses the partitioning instead of
+    shuffling again. Rows without a SKU skip the window, so they never gather
+    in one (channel, null, date) group however many there are; their duplicate
+    removal pre-aggregates before its shuffle. Every row passes one shuffle.
     """
     latest = F.max("extracted_at").over(Window.partitionBy(*FACT_KEY))
-    return (facts.withColumn("_latest", latest)
-            .filter(F.col("sku").isNull() | (F.col("extracted_at") == F.col("_latest")))
-            .drop("_latest")
-            .dropDuplicates())
+    keyed = (facts.filter(F.col("sku").isNotNull())
+             .withColumn("_latest", latest)
+             .filter(F.col("extracted_at") == F.col("_latest"))
+             .drop("_latest")
+             .dropDuplicates())
+    unkeyed = facts.filter(F.col("sku").isNull()).dropDuplicates()
+    return keyed.unionByName(unkeyed)
 
 
 def abs_ozon_signs(df: DataFrame, cols=OZON_SIGNED) -> DataFrame:
