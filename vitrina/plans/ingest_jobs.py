@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.catalog import Tables, table_path
@@ -83,10 +83,16 @@ def ingest_postings(spark: SparkSession, folder: str, out_dir: str | None = None
     def merge(stored, batch):
         if stored is None:
             return batch
-        # A newer pull replaces all lines of its posting.
-        newest = F.max("fetched_at").over(Window.partitionBy("client_id", "posting_number"))
+        # A newer pull replaces all lines of its posting. The newest pull per
+        # posting is a partial aggregation, and the semi-join back lets
+        # adaptive execution split a posting with very many copies.
         rows = stored.select(*batch.columns).unionByName(batch)
-        rows = rows.withColumn("_newest", newest).filter(F.col("fetched_at") == F.col("_newest")).drop("_newest")
+        newest = (rows.groupBy(F.col("client_id").alias("_client"), F.col("posting_number").alias("_posting"))
+                  .agg(F.max("fetched_at").alias("_newest")))
+        on = (F.col("_client").eqNullSafe(F.col("client_id"))
+              & F.col("_posting").eqNullSafe(F.col("posting_number"))
+              & (F.col("_newest") == F.col("fetched_at")))
+        rows = rows.join(newest, on, "left_semi")
         return conform(nx.latest_per_key(rows, nx.POSTING_KEY, F.struct("fetched_at", "line_no")), POSTING_LINES)
 
     published = merge_partitions(table, lines, posting_bucket(), merge)
