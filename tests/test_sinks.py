@@ -175,3 +175,22 @@ def test_ledger_sync_rerun_appends_nothing(spark, data_root, tmp_path):
     folder = f"{data_root}/odd"
     first = ledger_jobs.sync_ledger(spark, folder, out_dir=str(tmp_path)).count()
     assert ledger_jobs.sync_ledger(spark, folder, out_dir=str(tmp_path)).count() == first
+
+
+def test_partitioned_write_splits_a_hot_value_over_several_files(spark, tmp_path):
+    import os
+    from pyspark.sql import functions as F
+    from vitrina.operators.sinks import clustered
+    # A third of the rows share one day; the write must not leave them to one task.
+    df = spark.range(60000).withColumn(
+        "day", F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 40).cast("string")))
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    try:
+        clustered(df, ["day"]).write.partitionBy("day").parquet(str(tmp_path / "out"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    hot = [f for f in os.listdir(tmp_path / "out" / "day=hot") if f.endswith(".parquet")]
+    assert len(hot) > 1
+    back = spark.read.parquet(str(tmp_path / "out"))
+    assert back.count() == 60000 and back.filter(F.col("day") == "hot").count() == 20000

@@ -28,13 +28,15 @@ def clustered(df: DataFrame, partition_by, buckets: int = 1) -> DataFrame:
     """Cluster rows by their output partition before a partitioned write.
 
     Without this every task writes a file for every partition value it
-    holds (tasks x values small files). ``buckets`` > 1 spreads each value
-    over that many tasks, for values too large for one task (a hot day).
+    holds (tasks x values small files). The rebalance hint hash-partitions
+    by the partition columns and lets adaptive execution split a value too
+    large for one task (a hot day) into several tasks and files, and merge
+    small ones. ``buckets`` > 1 forces each value over that many tasks.
     """
     if not partition_by:
         return df
     if buckets <= 1:
-        return df.repartition(*[F.col(c) for c in partition_by])
+        return df.hint("rebalance", *partition_by)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
     return df.repartition(*[F.col(c) for c in partition_by], salt)
 
@@ -140,7 +142,7 @@ class PartitionedTable:
         """Write ``df`` as the new content of ``parts`` and publish it."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         staged = df.withColumn(self.PART, part.cast("string"))
-        (staged.repartition(F.col(self.PART)).write.mode("errorifexists").partitionBy(self.PART)
+        (clustered(staged, [self.PART]).write.mode("errorifexists").partitionBy(self.PART)
          .parquet(f"{self.root}/version={version}"))
         now, seq = dt.datetime.now(dt.timezone.utc), time.time_ns()
         rows = [(str(p), version, now, seq) for p in parts]
