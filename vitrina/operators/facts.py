@@ -36,21 +36,22 @@ def dedup_facts(facts: DataFrame) -> DataFrame:
     extract remains (all of its distinct rows if several tie); rows without a
     SKU stay as they are.
 
-    Rows with a SKU take one shuffle: the window hash-partitions on (channel,
-    sku, date), and the following duplicate removal groups on all columns, a
-    superset of those keys, so Spark reuses the partitioning instead of
-    shuffling again. Rows without a SKU skip the window, so they never gather
-    in one (channel, null, date) group however many there are; their duplicate
-    removal pre-aggregates before its shuffle. Every row passes one shuffle.
+    One scan and one shuffle: the window hash-partitions on (channel, sku,
+    date, spread), and the following duplicate removal groups on all columns
+    plus spread, a superset of those keys, so Spark reuses the partitioning
+    instead of shuffling again. ``spread`` is 0 for rows with a SKU and a hash
+    of the whole row for rows without one, so SKU-less rows (which the window
+    does not filter) never gather in one (channel, null, date) group; equal
+    rows still meet, so the duplicate removal stays exact.
     """
-    latest = F.max("extracted_at").over(Window.partitionBy(*FACT_KEY))
-    keyed = (facts.filter(F.col("sku").isNotNull())
-             .withColumn("_latest", latest)
-             .filter(F.col("extracted_at") == F.col("_latest"))
-             .drop("_latest")
-             .dropDuplicates())
-    unkeyed = facts.filter(F.col("sku").isNull()).dropDuplicates()
-    return keyed.unionByName(unkeyed)
+    spread = F.when(F.col("sku").isNull(), F.xxhash64(*facts.columns)).otherwise(F.lit(0))
+    latest = F.max("extracted_at").over(Window.partitionBy(*FACT_KEY, "_spread"))
+    return (facts.withColumn("_spread", spread)
+            .withColumn("_latest", latest)
+            .filter(F.col("sku").isNull() | (F.col("extracted_at") == F.col("_latest")))
+            .drop("_latest")
+            .dropDuplicates()
+            .drop("_spread"))
 
 
 def abs_ozon_signs(df: DataFrame, cols=OZON_SIGNED) -> DataFrame:
