@@ -28,61 +28,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm.frames import documents, stored
+from vitrina.llm.words import Words
 
 WINDOW = 20
 PHRASE = 5
 #: Bytes of text that share an automaton.
 SHARD_BYTES = 8 << 20
-BASE = 0x9E3779B97F4A7C15
 PLACE_BITS = np.uint64(28)
-BLOCK = 1 << 16
 
 
-class _Powers:
-    """Powers of an odd number and of its inverse modulo 2^64, as many as the longest text has bytes."""
-
-    def __init__(self):
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def upto(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < size:
-            factors = np.full((2, max(BLOCK, 2 * size)), [[BASE], [pow(BASE, -1, 1 << 64)]], np.uint64)
-            factors[:, 0] = 1
-            self.up, self.down = np.cumprod(factors, axis=1)
-        return self.up, self.down
-
-
-_powers = _Powers()
-
-
-class Words:
-    """The words of a text and digests of any words in a row, each in constant time."""
-
-    def __init__(self, text: str | None):
-        self.words = (text or "").encode().split()
-        self.joined = b" ".join([*self.words, b""])
-        letters = np.frombuffer(self.joined, np.uint8)
-        up, self.down = _powers.upto(len(letters))
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((letters + np.uint64(1)) * up[:len(letters)])])
-        self.edges = np.concatenate([[0], np.nonzero(letters == 32)[0] + 1])
-
-    def digests(self, size: int) -> np.ndarray:
-        """Digests of all ``size`` words in a row."""
-        return self.between(self.edges[:-size], self.edges[size:])
-
-    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        digest = (self.sums[ends] - self.sums[starts]) * self.down[starts]
-        return (digest ^ (digest >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-
-    def marked(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each window the place of its marked phrase, the first of equals; and all phrase digests."""
-        phrases = self.digests(PHRASE)
-        least = (phrases >> PLACE_BITS << PLACE_BITS) | np.arange(len(phrases), dtype=np.uint64)
-        width, span = 1, WINDOW - PHRASE + 1
-        while width < span:
-            step = min(width, span - width)
-            least, width = np.minimum(least[:-step], least[step:]), width + step
-        return (least & np.uint64((1 << 28) - 1)).astype(np.int64), phrases
+def marked_phrases(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each window the place of its marked phrase, the first of equals; and all phrase digests."""
+    phrases = words.digests(PHRASE)
+    least = (phrases >> PLACE_BITS << PLACE_BITS) | np.arange(len(phrases), dtype=np.uint64)
+    width, span = 1, WINDOW - PHRASE + 1
+    while width < span:
+        step = min(width, span - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return (least & np.uint64((1 << 28) - 1)).astype(np.int64), phrases
 
 
 def _phrase_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +54,7 @@ def _phrase_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for shard, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             words = Words(text.as_py())
             if len(words.words) >= WINDOW:
-                places, phrases = words.marked()
+                places, phrases = marked_phrases(words)
                 found.setdefault(shard, []).append(phrases[np.unique(places)])
         for shard, parts in found.items():
             phrases, counts = np.unique(np.concatenate(parts), return_counts=True)
@@ -112,7 +75,7 @@ class _Shard:
         recurring = np.sort(np.concatenate([*self.recurring, np.zeros(0, np.int64)]).view(np.uint64))
         automaton, marks = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), []
         for _, words in self.documents:
-            places, phrases = words.marked()
+            places, phrases = marked_phrases(words)
             marks.append(places)
             chosen = np.unique(places)
             at = np.searchsorted(recurring, phrases[chosen])
