@@ -207,6 +207,21 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                          F.col("span_key.n_words").alias("n_words"), F.col("span_key.n_removed").alias("n_removed"))
 
 
+def shortened(docs: DataFrame, key: str = "doc_id", text: str = "text", size: str = "n_chars") -> DataFrame:
+    """Documents with their columns, where repeated passages are cut out of the text.
+
+    Texts without repeats keep their white space. A column ``size``, if there is one, gets the new
+    number of characters. Documents of which nothing is left stay as empty texts.
+    """
+    names = ("kept_text", "n_words", "n_removed")
+    spared = {c: f"input {c}" for c in docs.columns if c in names}
+    left = without_repeats(docs.withColumnsRenamed(spared), key, text)
+    cut = left.withColumn(text, F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col(text))).drop(*names)
+    if size in docs.columns:
+        cut = cut.withColumn(size, F.char_length(text).cast(docs.schema[size].dataType))
+    return cut.withColumnsRenamed({new: old for old, new in spared.items()})
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document: doc_id, n_words, n_removed and the digest of the remaining text."""
     left = without_repeats(documents(spark, folder).select("doc_id", "text"))

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm.frames import documents
+from vitrina.llm.frames import documents, free_name
 from vitrina.llm.text_stats import text_counts
 
 #: Labelled documents that the rules are learned from at most.
@@ -132,19 +132,27 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     return learn_rules({name: found[name].to_numpy() for name in MEASURES}, found["label"].to_numpy() == 0)
 
 
-def judge(docs: DataFrame, rules: list[list[Condition]], text: str = "text") -> DataFrame:
-    """Add ``counts`` (a struct), ``base_failed`` and ``kept`` to documents, replacing columns of these names.
+def judge(docs: DataFrame, rules: list[list[Condition]], text: str = "text", counts: str = "counts",
+          failed: str = "base_failed", kept: str = "kept") -> DataFrame:
+    """Add ``counts`` (a struct), ``failed`` and ``kept`` to documents, replacing columns of these names.
 
     Texts under 10 words, null ones too, and those with over a fifth of their words in repeated 5-word
     windows fail outright; the learned rules decide on the rest.
     """
-    bare = docs.drop("counts", "base_failed", "kept")
-    counted = bare.withColumn("counts", text_counts(text))
-    failed = (F.col("counts.n_words") < 10) | (100 * F.col("counts.n_repeat_words") > 20 * F.col("counts.n_words"))
-    named = {name: f"measure {name}" for name in MEASURES}
-    measured = counted.withColumns({named[name]: column for name, column in measures().items()} | {"base_failed": failed})
+    # The text is read before columns of the same names give way.
+    counted = docs.withColumn(counts, text_counts(text)).drop(failed, kept)
+    outright = ((F.col(f"{counts}.n_words") < 10)
+                | (100 * F.col(f"{counts}.n_repeat_words") > 20 * F.col(f"{counts}.n_words")))
+    named = {name: free_name(counted, f"measure {name}") for name in MEASURES}
+    measured = counted.withColumns({named[name]: column for name, column in measures(counts).items()} | {failed: outright})
     renamed = [[Condition(named[c.measure], c.above, c.threshold) for c in rule] for rule in rules]
-    return measured.withColumn("kept", ~F.col("base_failed") & verdict(renamed)).drop(*named.values())
+    return measured.withColumn(kept, ~F.col(failed) & verdict(renamed)).drop(*named.values())
+
+
+def accepted(docs: DataFrame, rules: list[list[Condition]], text: str = "text") -> DataFrame:
+    """The documents that no rule rejects, with all their columns."""
+    names = [free_name(docs, name) for name in ("counts", "base_failed", "kept")]
+    return judge(docs, rules, text, *names).where(F.col(names[2])).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,6 +111,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
             .select(F.col("key").alias(key), F.col("print").alias("fingerprint"), "component_id"))
 
 
+def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
+                      distance: int = DISTANCE) -> DataFrame:
+    """The document with the smallest key of every group, with all its columns.
+
+    Of rows that repeat a key one stays. Rows with a null key are no document of a group and stay.
+    """
+    leading = near_duplicates(docs, key, text, shingle, distance).where(F.col(key) == F.col("component_id")).select(key)
+    return (docs.join(leading.distinct(), key, "left_semi").dropDuplicates([key])
+            .union(docs.where(F.col(key).isNull())))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents: doc_id, fingerprint (16 hexadecimal digits), component_id."""
     found = near_duplicates(documents(spark, folder))
