@@ -2,8 +2,8 @@
 
 A plan needs only how many pieces there are of each length, so it is made from one small table
 whatever the corpus holds. Sequences are begun with the longest pieces left. The gap behind each is
-looked up among sums of one, two and three available lengths and closed exactly where it can be;
-the remaining pieces go to the fullest sequence that has room. Pieces are then numbered within
+looked up among sums of one, two and three available lengths and closed exactly where it can be,
+or almost; the remaining pieces go to the fullest sequence that has room. Pieces are then numbered within
 their length and take the places that the plan has for that length.
 """
 
@@ -23,6 +23,8 @@ from vitrina.llm.bpe import codec, default_vocabulary
 from vitrina.llm.frames import documents, numbered, stored
 
 CAPACITY = 1024
+#: Tokens that may stay free in a sequence whose gap can't be closed exactly, before best fit takes over.
+ROOM = 32
 #: The id that ends a document.
 END_ID = 2
 
@@ -58,6 +60,15 @@ class _Gaps:
                 return a, total - a
         return None
 
+    def nearest(self, gap: int) -> tuple[int, ...] | None:
+        """The filling that leaves the least room, if that is at most ``ROOM``."""
+        for room in range(min(ROOM, gap) + 1):
+            if room == gap:
+                return ()
+            if filling := self.fill(gap - room):
+                return filling
+        return None
+
     def fill(self, gap: int) -> tuple[int, ...] | None:
         if self.available[gap]:
             return (gap,)
@@ -82,7 +93,7 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[Pattern]:
     for longest in range(capacity, 0, -1):
         while available[longest]:
             available[longest] -= 1
-            filling = gaps.fill(capacity - longest) if longest < capacity else ()
+            filling = gaps.nearest(capacity - longest)
             available[longest] += 1
             if filling is None:
                 left[longest] += available.pop(longest)
