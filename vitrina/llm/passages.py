@@ -13,7 +13,8 @@ hash. Equal windows have equal marked phrases, so a passage can only recur where
 4. Each document drops the words that its repeated windows cover.
 
 No step gathers the places of a passage: they meet as minimums, so a passage in a third of all
-documents is no special case. Digests have 64 bits.
+documents is no special case. Digests of phrases and runs have 64 bits; windows with the same marked
+phrase are told apart by 32 more.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from vitrina.llm.words import Words
 WINDOW = 20
 PHRASE = 5
 #: Bytes of text that share an automaton.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 PLACE_BITS = np.uint64(28)
 
 
@@ -63,6 +64,28 @@ def _phrase_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                  pa.array(np.minimum(counts, 2).astype(np.int32))], names=["phrase", "shard", "times"])
 
 
+def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by phrase, those whose phrase was met twice or more. Few rows are held back between batches."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        phrases = table["phrase"].to_numpy()
+        end = np.searchsorted(phrases, phrases[-1])
+        held = table.slice(end)
+        yield from _often(table.slice(0, end))
+    if held is not None:
+        yield from _often(held)
+
+
+def _often(table: pa.Table) -> list[pa.RecordBatch]:
+    phrases, times = table["phrase"].to_numpy(), table["times"].to_numpy()
+    if not len(phrases):
+        return []
+    firsts = np.concatenate([[0], np.nonzero(np.diff(phrases))[0] + 1])
+    often = np.repeat(np.add.reduceat(times, firsts) > 1, np.diff([*firsts, len(phrases)]))
+    return table.select(["shard", "phrase"]).filter(pa.array(often)).to_batches()
+
+
 class _Shard:
     """Documents that share an automaton, gathered until the next shard begins."""
 
@@ -71,36 +94,39 @@ class _Shard:
         self.recurring: list[np.ndarray] = []
         self.documents: list[tuple[object, Words]] = []
 
-    def runs(self) -> Iterator[tuple[object, int, int, int, np.ndarray]]:
-        recurring = np.sort(np.concatenate([*self.recurring, np.zeros(0, np.int64)]).view(np.uint64))
-        automaton, marks = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), []
-        for _, words in self.documents:
-            places, phrases = marked_phrases(words)
-            marks.append(places)
-            chosen = np.unique(places)
-            at = np.searchsorted(recurring, phrases[chosen])
-            known = chosen[(at < len(recurring)) & (recurring[np.minimum(at, len(recurring) - 1)] == phrases[chosen])] \
-                if len(recurring) else chosen[:0]
+    def automaton(self) -> ahocorasick.Automaton:
+        """All recurring phrases that are marked in the shard's documents."""
+        recurring = np.sort(np.concatenate(self.recurring))
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for _, words in self.documents if len(recurring) else ():
+            marked, phrases = marked_phrases(words)
+            marked = np.unique(marked)
+            own = phrases[marked].view(np.int64)
+            known = marked[recurring[np.minimum(np.searchsorted(recurring, own), len(recurring) - 1)] == own]
             for a, b in zip(words.edges[known].tolist(), words.edges[known + PHRASE].tolist()):
                 automaton.add_word(" " + words.joined[a:b].decode("latin-1"))
+        return automaton
+
+    def runs(self) -> Iterator[tuple[object, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Of each document: its key, the starts, sizes, digests and phrases of its runs, and their windows' digests."""
+        automaton = self.automaton()
         if not len(automaton):
             return
         automaton.make_automaton()
-        for (key, words), places in zip(self.documents, marks):
+        for key, words in self.documents:
             found = [end - length + 1 for end, length in automaton.iter(" " + words.joined.decode("latin-1"))]
             if not found:
                 continue
-            located = np.zeros(len(words.words) + 1, bool)
+            located = np.zeros(len(words.edges), bool)
             located[np.searchsorted(words.edges, found)] = True
-            bounds = np.concatenate([[0], np.nonzero(np.diff(places))[0] + 1, [len(places)]])
-            windows = words.digests(WINDOW).view(np.int64)
-            phrases = words.digests(PHRASE).view(np.int64)
-            bounds_from, bounds_to = bounds[:-1], bounds[1:]
-            keep = located[places[bounds_from]]
-            bounds_from, bounds_to = bounds_from[keep], bounds_to[keep]
-            whole = words.between(words.edges[bounds_from], words.edges[bounds_to + WINDOW - 1]).view(np.int64)
-            for a, b, digest in zip(bounds_from.tolist(), bounds_to.tolist(), whole.tolist()):
-                yield key, a, digest, int(phrases[places[a]]), windows[a:b]
+            marked, phrases = marked_phrases(words)
+            firsts = np.concatenate([[0], np.nonzero(np.diff(marked))[0] + 1])
+            sizes = np.diff(firsts, append=len(marked))
+            known = located[marked[firsts]]
+            windows = words.digests(WINDOW)[np.repeat(known, sizes)]
+            firsts, sizes = firsts[known], sizes[known]
+            whole = words.between(words.edges[firsts], words.edges[firsts + sizes + WINDOW - 1])
+            yield key, firsts, sizes, whole, phrases[marked[firsts]], windows
 
 
 def _locate(key_type: pa.DataType):
@@ -108,11 +134,14 @@ def _locate(key_type: pa.DataType):
     def rows(shard: _Shard | None) -> Iterator[pa.RecordBatch]:
         found = list(shard.runs()) if shard else []
         if found:
-            keys, starts, wholes, phrases, windows = zip(*found)
-            ends = np.cumsum([0, *map(len, windows)], dtype=np.int32)
+            keys, *parts = zip(*found)
+            starts, sizes, whole, phrases, windows = map(np.concatenate, parts)
+            owner = np.repeat(np.arange(len(keys)), [len(p) for p in parts[0]])
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, key_type), pa.array(starts, pa.int32()), pa.array(wholes, pa.int64()),
-                 pa.array(phrases, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(windows)))],
+                [pa.array(keys, key_type).take(pa.array(owner)), pa.array(starts.astype(np.int32)),
+                 pa.array(whole.view(np.int64)), pa.array(phrases.view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array((windows >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
                 names=["key", "start", "whole", "phrase", "windows"])
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,28 +176,29 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     dealt = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
         F.pmod(F.xxhash64(key), F.lit(shards)).cast("int").alias("shard"), F.col(key).alias("key"), F.col(text).alias("text"))
     recurring = (dealt.select("shard", "text").mapInArrow(_phrase_counts, "phrase long, shard int, times int")
-                 .groupBy("phrase").agg(F.sum("times").alias("times"), F.collect_set("shard").alias("shards"))
-                 .where("times > 1").select(F.explode("shards").alias("shard"), "phrase"))
+                 .repartition("phrase").sortWithinPartitions("phrase")
+                 .mapInArrow(_recurring, "shard int, phrase long"))
     inputs = recurring.unionByName(dealt, allowMissingColumns=True).select("shard", "phrase", "key", "text")
     from pyspark.sql.pandas.types import to_arrow_type
     runs = stored(
         inputs.repartition("shard").sortWithinPartitions("shard", F.col("phrase").isNull())
         .mapInArrow(_locate(to_arrow_type(kind)),
-                    f"key {kind.simpleString()}, start int, whole long, phrase long, windows array<long>"), "passages")
+                    f"key {kind.simpleString()}, start int, whole long, phrase long, windows array<int>"), "passages")
 
     here = F.struct("key", "start")
-    firsts = runs.groupBy("whole").agg(F.min(here).alias("first"))
-    again = (runs.select("key", "start", "whole", F.size("windows").alias("n")).join(firsts, "whole")
-             .where(here != F.col("first"))
+    # Runs with the same digest have the same words, so any one's phrase and windows stand for all.
+    different = stored(runs.groupBy("whole").agg(
+        F.min(here).alias("first"), F.first("phrase").alias("phrase"), F.first("windows").alias("windows")), "passages")
+    again = (runs.select("key", "start", "whole", F.size("windows").alias("n"))
+             .join(different.select("whole", "first"), "whole").where(here != F.col("first"))
              .select("key", "start", (F.col("n") + WINDOW - 1).alias("size")))
 
-    leading = runs.join(firsts, [runs["whole"] == firsts["whole"], here == F.col("first")], "left_semi")
-    shared = leading.groupBy("phrase").count().where("count > 1")
-    windows = (leading.join(shared, "phrase", "left_semi")
-               .select("key", "start", F.posexplode("windows").alias("shift", "window"))
-               .select("key", (F.col("start") + F.col("shift")).alias("start"), "window"))
-    earliest = windows.groupBy("window").agg(F.min(here).alias("first"))
-    partly = (windows.join(earliest, "window").where(here != F.col("first"))
+    shared = different.groupBy("phrase").count().where("count > 1")
+    windows = (different.join(shared, "phrase", "left_semi")
+               .select("phrase", "first.key", "first.start", F.posexplode("windows").alias("shift", "window"))
+               .select("phrase", "window", "key", (F.col("start") + F.col("shift")).alias("start")))
+    earliest = windows.groupBy("phrase", "window").agg(F.min(here).alias("first"))
+    partly = (windows.join(earliest, ["phrase", "window"]).where(here != F.col("first"))
               .select("key", "start", F.lit(WINDOW).alias("size")))
     return again.union(partly).withColumnRenamed("key", key)
 
