@@ -92,15 +92,15 @@ class _Shard:
     def __init__(self, number: int):
         self.number = number
         self.recurring: list[np.ndarray] = []
-        self.documents: list[tuple[object, Words]] = []
+        #: Key, words, marked phrase of each window and phrase digests.
+        self.documents: list[tuple[object, Words, np.ndarray, np.ndarray]] = []
 
     def automaton(self) -> ahocorasick.Automaton:
         """All recurring phrases that are marked in the shard's documents."""
         recurring = np.sort(np.concatenate(self.recurring))
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for _, words in self.documents if len(recurring) else ():
-            marked, phrases = marked_phrases(words)
-            marked = np.unique(marked)
+        for _, words, marked, phrases in self.documents if len(recurring) else ():
+            marked = marked[np.concatenate([[0], np.nonzero(np.diff(marked))[0] + 1])]
             own = phrases[marked].view(np.int64)
             known = marked[recurring[np.minimum(np.searchsorted(recurring, own), len(recurring) - 1)] == own]
             for a, b in zip(words.edges[known].tolist(), words.edges[known + PHRASE].tolist()):
@@ -113,13 +113,12 @@ class _Shard:
         if not len(automaton):
             return
         automaton.make_automaton()
-        for key, words in self.documents:
+        for key, words, marked, phrases in self.documents:
             found = [end - length + 1 for end, length in automaton.iter(" " + words.joined.decode("latin-1"))]
             if not found:
                 continue
             located = np.zeros(len(words.edges), bool)
             located[np.searchsorted(words.edges, found)] = True
-            marked, phrases = marked_phrases(words)
             firsts = np.concatenate([[0], np.nonzero(np.diff(marked))[0] + 1])
             sizes = np.diff(firsts, append=len(marked))
             known = located[marked[firsts]]
@@ -162,7 +161,7 @@ def _locate(key_type: pa.DataType):
                     if not phrase:
                         words = Words(text.as_py())
                         if len(words.words) >= WINDOW:
-                            shard.documents.append((key.as_py(), words))
+                            shard.documents.append((key.as_py(), words, *marked_phrases(words)))
         yield from rows(shard)
 
     return locate
