@@ -24,7 +24,7 @@ SHARES = (("symbol_share", "n_symbols", "n_words"), ("repeat_share", "n_repeat_w
           ("upper_share", "n_upper", "n_words"), ("mark_share", "n_marks", "n_words"),
           ("distinct_share", "n_distinct", "n_words"), ("word_length", "word_chars", "n_words"))
 MEASURES = ("n_words", "n_dup_lines", *(name for name, _, _ in SHARES))
-#: Conditions in a rule, rules in a list, thresholds tried for a measure, and how right a rule must be on pruning examples.
+#: Conditions in a rule, rules in a list, quantiles that thresholds lie between, and how right a rule must be on pruning examples.
 MOST_CONDITIONS, MOST_RULES, THRESHOLDS, PRECISION = 3, 12, 32, 0.9
 
 
@@ -56,6 +56,13 @@ def _covered(rule: list[Condition], values: dict[str, np.ndarray], size: int) ->
     return held
 
 
+def _between(bad: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Thresholds halfway between neighbouring quantiles of the bad and the good examples."""
+    steps = np.linspace(0, 1, THRESHOLDS)
+    points = np.unique(np.concatenate([np.quantile(bad, steps), np.quantile(good, steps)]))
+    return (points[1:] + points[:-1]) / 2
+
+
 def _grow(values: dict[str, np.ndarray], bad: np.ndarray) -> list[Condition]:
     """Add the condition with the most information about bad examples until none is left to exclude."""
     rule: list[Condition] = []
@@ -64,7 +71,7 @@ def _grow(values: dict[str, np.ndarray], bad: np.ndarray) -> list[Condition]:
         before = np.log2(bad[held].mean())
         best = (0.0, None)
         for name in MEASURES:
-            for threshold in np.unique(np.quantile(values[name][held & bad], np.linspace(0, 1, THRESHOLDS))):
+            for threshold in _between(values[name][held & bad], values[name][held & ~bad]):
                 for above in (True, False):
                     inside = held & ((values[name] > threshold) == above)
                     if hits := int((inside & bad).sum()):

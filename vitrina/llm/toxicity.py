@@ -92,13 +92,14 @@ def fit(slots: list[np.ndarray], labels: np.ndarray, steps: int = 500, batch: in
     Without examples of both labels every text gets their share, or 0.5 without any.
     """
     share = (labels.sum() + 0.5) / (len(labels) + 1)
-    random = np.random.default_rng(seed)
+    bias = float(np.log(share / (1 - share)))
+    if not 0 < labels.sum() < len(labels):
+        return FactorizationMachine(bias, np.zeros(SLOTS, np.float32), np.zeros((SLOTS, FACTORS), np.float32))
     known = _telling(slots, labels, share)
     slots = [s[known[s]] for s in slots]
+    random = np.random.default_rng(seed)
     weights, vectors = np.zeros(SLOTS), random.normal(0, 0.01, (SLOTS, FACTORS)) * known[:, None]
-    bias, seen, seen_vectors = float(np.log(share / (1 - share))), np.full(SLOTS, 1e-2), np.full((SLOTS, FACTORS), 1e-2)
-    if not 0 < labels.sum() < len(labels):
-        return FactorizationMachine(bias, weights.astype(np.float32), np.zeros((SLOTS, FACTORS), np.float32))
+    seen, seen_vectors = np.full(SLOTS, 1e-2), np.full((SLOTS, FACTORS), 1e-2)
     labels = labels.astype(np.int64)
     balance = np.sqrt(len(labels) / 2 / np.bincount(labels))  # halfway to equal say for both labels
     for _ in range(max(8, steps * batch // len(labels))):

@@ -99,20 +99,25 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     document: their copy just loses its last quarter. Further columns are left out.
     """
     size = F.char_length("text")
-    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    sizes = texts.where("key is not null").groupBy("key").agg(F.max(size).alias("size"))
+    everything = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    texts = everything.where("key is not null")
+    sizes = texts.groupBy("key").agg(F.max(size).alias("size"))
     order = next_keys(texts, "key")
     # Each document sends the one before it as much of its start as that one may need, and its hashes.
     asked = order.join(sizes, "key").select(F.col("key").alias("before"), F.col("following").alias("key"),
                                             F.floor(F.col("size") / 4).cast("int").alias("needed"))
+    once = Window.partitionBy("before").orderBy("start")
     sent = (with_marks(texts.join(asked, "key"), "text", "marks")
             .select("before", F.left("text", F.col("needed")).alias("start"), hashes("marks").alias("next_hashes"))
-            .groupBy("before").agg(F.min(F.struct("start", "next_hashes")).alias("next")))
+            .withColumn("nth", F.row_number().over(once)).where("nth = 1").drop("nth"))
+    nothing = [F.lit(None).cast("string").alias("start"), F.lit(None).cast("array<int>").alias("next_hashes")]
+    paired = (texts.join(sent, texts["key"] == sent["before"], "left").select("key", "text", "start", "next_hashes")
+              .union(everything.where("key is null").select("key", "text", *nothing)))
     quarter = F.floor(size / 4).cast("int")
-    joined = texts.join(sent, texts["key"] == sent["before"], "left").select(
+    joined = paired.select(
         "key", "text", size.alias("n_chars"),
-        F.concat(F.left("text", size - quarter), F.coalesce(F.left("next.start", quarter), F.lit(""))).alias("edited"),
-        F.col("next.next_hashes").alias("next_hashes"))
+        F.concat(F.left("text", size - quarter), F.coalesce(F.left("start", quarter), F.lit(""))).alias("edited"),
+        "next_hashes")
     marked = with_marks(with_marks(joined, "text", "marks").drop("text"), "edited", "edited_marks")
     hashed = marked.withColumns({"hashes": hashes("marks"), "edited_hashes": hashes("edited_marks")})
     return hashed.select(
