@@ -6,6 +6,7 @@ Callers always pass the folder; nothing here knows where data lives.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -24,6 +25,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """A stored table, or None if nothing was written there yet.
+
+    Only a missing or empty folder counts as "not yet". Any other failure is raised: taking it for an
+    empty table would lose stored rows or store them twice.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class Tables:
     """Attribute access to the tables of one folder: ``Tables(spark, f).ledger_entries``."""
 

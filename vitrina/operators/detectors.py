@@ -115,7 +115,8 @@ def revenue_anomalies(facts: DataFrame, pct: float = 20.0, z: float = 2.0,
 
 
 def _names(catalog: DataFrame) -> DataFrame:
-    return catalog.select("sku_upper", "name")
+    """One name per SKU, also where the catalogue lists it twice in different case."""
+    return catalog.groupBy("sku_upper").agg(F.min("name").alias("name"))
 
 
 def top_movers(facts: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.operators.nested import snake_case
+from vitrina.session import scratch_root
 
 
 def explode_product_variants(cards: DataFrame) -> DataFrame:
@@ -159,25 +160,28 @@ def project_offer_mappings(mappings: DataFrame, programs) -> DataFrame:
         *[status[p].alias(f"status_{snake_case(p)}") for p in programs])
 
 
-def flatten_category_tree(nodes: DataFrame, max_depth: int = 64) -> DataFrame:
+def flatten_category_tree(nodes: DataFrame) -> DataFrame:
     """Each product type with its direct parent category, for a tree of any depth.
 
     ``nodes`` is the tree as a node table (id, parent_id, name, disabled,
     kind 'category' or 'type'). A disabled category hides its whole subtree;
     a type's own flag is not checked; the last duplicate type id wins (by
-    ``seq``). Hiding is propagated one level per join until no node has an
-    unresolved ancestor.
+    ``seq``). Every round looks twice as far up as the one before, so the
+    rounds grow with the logarithm of the depth; each is checkpointed.
     """
+    scratch_root(nodes.sparkSession)
     cats = nodes.filter(F.col("kind") == "category")
-    state = cats.select("id", F.col("parent_id").alias("up"), F.coalesce(F.col("disabled"), F.lit(False)).alias("hidden"))
-    parents = cats.select(F.col("id").alias("up"), F.col("parent_id").alias("next_up"),
-                          F.coalesce(F.col("disabled"), F.lit(False)).alias("up_hidden"))
-    for _ in range(max_depth):
-        if state.filter(F.col("up").isNotNull() & ~F.col("hidden")).limit(1).count() == 0:
+    state = cats.select("id", F.col("parent_id").alias("up"),
+                        F.coalesce(F.col("disabled"), F.lit(False)).alias("hidden")).checkpoint()
+    # Categories in a circle never reach a root; no real path is longer than there are categories.
+    for _ in range(state.count().bit_length() + 1):
+        if state.filter(F.col("up").isNotNull() & ~F.col("hidden")).isEmpty():
             break
-        state = (state.join(parents, "up", "left")
-                 .select("id", F.when(F.col("hidden"), F.lit(None)).otherwise(F.col("next_up")).alias("up"),
-                         (F.col("hidden") | F.coalesce(F.col("up_hidden"), F.lit(False))).alias("hidden")))
+        above = state.select(F.col("id").alias("up"), F.col("up").alias("next_up"), F.col("hidden").alias("up_hidden"))
+        state = (state.join(above, "up", "left")
+                 .select("id", F.when(~F.col("hidden"), F.col("next_up")).alias("up"),
+                         (F.col("hidden") | F.coalesce(F.col("up_hidden"), F.lit(False))).alias("hidden"))
+                 .checkpoint())
     visible = state.filter(~F.col("hidden")).select(F.col("id").alias("parent_id"))
     types = nodes.filter(F.col("kind") == "type")
     latest = types.groupBy("id").agg(F.max_by(F.struct("parent_id", "name"), "seq").alias("t")) \

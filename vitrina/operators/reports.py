@@ -278,9 +278,8 @@ def resolve_iso_week(week: int, as_of, year: int | None = None) -> tuple[int, dt
     """The ISO week's year and Monday..Sunday; without a year the latest one not after as_of."""
     end = as_date(as_of)
     if year is None:
-        year = end.year
-        if dt.date.fromisocalendar(year, week, 1) > end:
-            year -= 1
+        weeks = (y for y in range(end.year, end.year - 8, -1) if week <= dt.date(y, 12, 28).isocalendar().week)
+        year = next(y for y in weeks if dt.date.fromisocalendar(y, week, 1) <= end)
     monday = dt.date.fromisocalendar(year, week, 1)
     return year, monday, monday + dt.timedelta(days=6)
 

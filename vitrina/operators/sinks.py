@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrina.catalog import read_if_written
 from vitrina.functions.calendar import utc_day
 from vitrina.functions.cleaning import identity_digest, is_empty
 
@@ -57,9 +58,8 @@ class VersionedTable:
 
     def current_version(self) -> str | None:
         """The newest published version (a one-row, schema-sized result)."""
-        try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except Exception:
+        manifest = read_if_written(self.spark, self.manifest_path, MANIFEST_SCHEMA)
+        if manifest is None:
             return None
         row = manifest.agg(F.max_by("version", "seq").alias("v")).first()
         return row["v"] if row else None
@@ -118,10 +118,9 @@ class PartitionedTable:
         return f"{self.root}/_manifest"
 
     def current(self) -> dict[str, str]:
-        """Partition -> newest published version (one row per partition)."""
-        try:
-            manifest = self.spark.read.schema(PART_MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except Exception:
+        """Partition -> newest published version, '' for one without rows (one entry per partition)."""
+        manifest = read_if_written(self.spark, self.manifest_path, PART_MANIFEST_SCHEMA)
+        if manifest is None:
             return {}
         rows = manifest.groupBy("part").agg(F.max_by("version", "seq").alias("v")).collect()
         return {r["part"]: r["v"] for r in rows}
@@ -132,41 +131,53 @@ class PartitionedTable:
     def read(self, parts=None) -> DataFrame | None:
         """The published rows, optionally of some partitions only (their files alone are listed)."""
         current = self.current()
-        wanted = [p for p in current if parts is None or p in set(parts)]
+        wanted = [p for p in current if current[p] and (parts is None or p in set(parts))]
         if not wanted:
             return None
         paths = [self._path(current[p], p) for p in wanted]
         return self.spark.read.parquet(*paths)
 
     def replace_parts(self, df: DataFrame, part: "F.Column", parts) -> str:
-        """Write ``df`` as the new content of ``parts`` and publish it."""
+        """Write ``df`` as the new content of ``parts`` and publish it; parts without rows become empty."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         staged = df.withColumn(self.PART, part.cast("string"))
         (clustered(staged, [self.PART]).write.mode("errorifexists").partitionBy(self.PART)
          .parquet(f"{self.root}/version={version}"))
         now, seq = dt.datetime.now(dt.timezone.utc), time.time_ns()
-        rows = [(str(p), version, now, seq) for p in parts]
+        written = read_if_written(self.spark, f"{self.root}/version={version}")
+        part_of_file = F.regexp_extract("_metadata.file_path", f"/{self.PART}=([^/]*)/", 1)
+        filled = set() if written is None else {r[0] for r in written.select(part_of_file).distinct().collect()}
+        rows = [(str(p), version if str(p) in filled else "", now, seq) for p in parts]
         self.spark.createDataFrame(rows, PART_MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
         return version
 
 
-def merge_partitions(table: PartitionedTable, batch: DataFrame, part, merge) -> DataFrame:
+def merge_partitions(table: PartitionedTable, batch: DataFrame, part, merge,
+                     touched: DataFrame | None = None) -> DataFrame:
     """Apply ``merge(stored_rows_or_None, batch)`` to the partitions present in the batch.
 
+    ``touched`` names the keys that the batch concerns where that is more than the batch has rows for.
+
     ``part`` is a Column computed from key columns only, so every version of
     a key lives in one partition. The list of touched partitions is a small
     driver-side result (one value per partition). Returns the whole table.
     """
-    parts = [r[0] for r in batch.select(part.cast("string")).distinct().collect()]
-    if not parts:
-        return table.read()
-    table.replace_parts(merge(table.read(parts), batch), part, parts)
-    return table.read()
+    concerned = batch if touched is None else touched
+    parts = [r[0] for r in concerned.select(part.cast("string")).distinct().collect()]
+    if parts:
+        table.replace_parts(merge(table.read(parts), batch), part, parts)
+    merged = table.read()
+    return batch.limit(0) if merged is None else merged
 
 
 def upsert_partitions(table: PartitionedTable, batch: DataFrame, keys, seq: str, part, **kw) -> DataFrame:
     """``upsert`` applied partition by partition (see ``merge_partitions``)."""
-    return merge_partitions(table, batch, part, lambda stored, b: upsert(stored, b, keys, seq, **kw))
+    keep = bool(kw.get("skip_empty"))
+    return merge_partitions(table, batch, part, lambda stored, b: upsert(stored, b, keys, seq, keep_times=keep, **kw))
+
+
+#: Before a column's name: when its stored value was recorded, for values older than their row.
+VALUE_TIME = "_at_"
 
 
 def _presence(df: DataFrame, columns, present_col: str | None) -> dict:
@@ -183,7 +194,7 @@ def _presence(df: DataFrame, columns, present_col: str | None) -> dict:
 
 
 def upsert(target: DataFrame | None, batch: DataFrame, keys, seq: str, *, skip_empty: bool = False,
-           present_col: str | None = None) -> DataFrame:
+           present_col: str | None = None, keep_times: bool = False) -> DataFrame:
     """Merge ``batch`` into ``target`` by key; one row per key comes out.
 
     Per column the value of the latest record (by ``seq``) that carries the
@@ -193,6 +204,10 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys, seq: str, *, skip_e
 
     ``present_col`` optionally names an array<string> column listing the
     fields each record carries (for payloads where absent and null differ).
+    With ``keep_times`` the result also holds, per column, the ``seq`` of the
+    record its value came from, and a later merge goes by it. Without that, a
+    value kept from an older record would pass for as recent as its row, and
+    loading in steps could differ from loading at once.
     The merge is one hash aggregation on the key, with partial aggregation
     before the shuffle.
     """
@@ -201,7 +216,7 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys, seq: str, *, skip_e
     columns = []
     for f in frames:
         for c in f.columns:
-            if c not in columns and c != present_col:
+            if c not in columns and c != present_col and not c.startswith(VALUE_TIME):
                 columns.append(c)
     values = [c for c in columns if c not in keys and c != seq]
     dtypes = {}
@@ -213,6 +228,7 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys, seq: str, *, skip_e
         parts.append(f.select(
             *[F.col(k) for k in keys], F.col(seq),
             *[(F.col(c) if c in f.columns else F.lit(None).cast(dtypes[c])).alias(c) for c in values],
+            *[F.col(VALUE_TIME + c if VALUE_TIME + c in f.columns else seq).alias(f"_s_{c}") for c in values],
             *[pres[c].alias(f"_p_{c}") for c in values]))
     rows = parts[0]
     for p in parts[1:]:
@@ -222,11 +238,14 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys, seq: str, *, skip_e
         ok = F.col(f"_p_{c}")
         if skip_empty:
             ok = ok & ~is_empty(c, dtypes[c])
-            order = F.when(ok, F.struct(F.col(seq), F.col(c)))
+            order = F.when(ok, F.struct(F.col(f"_s_{c}"), F.col(c)))
         else:
-            order = F.when(ok, F.col(seq))
+            order = F.when(ok, F.col(f"_s_{c}"))
         aggs.append(F.max_by(F.col(c), order).alias(c))
-    return rows.groupBy(*keys).agg(*aggs).select(*keys, *[c for c in columns if c not in keys])
+        if keep_times:
+            aggs.append(F.max(F.when(ok, F.col(f"_s_{c}"))).alias(VALUE_TIME + c))
+    times = [VALUE_TIME + c for c in values] if keep_times else []
+    return rows.groupBy(*keys).agg(*aggs).select(*keys, *[c for c in columns if c not in keys], *times)
 
 
 def ledger_identity(columns, exclude=("fetched_at",)):

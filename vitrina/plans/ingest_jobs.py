@@ -79,6 +79,7 @@ def ingest_postings(spark: SparkSession, folder: str, out_dir: str | None = None
     postings = read_postings(spark, folder)
     lines = conform(nx.explode_posting_lines(postings), POSTING_LINES)
     table = PartitionedTable(spark, f"{root}/posting_lines")
+    pulls = postings.select("client_id", "posting_number", "fetched_at")
 
     def merge(stored, batch):
         if stored is None:
@@ -87,7 +88,8 @@ def ingest_postings(spark: SparkSession, folder: str, out_dir: str | None = None
         # posting is a partial aggregation, and the semi-join back lets
         # adaptive execution split a posting with very many copies.
         rows = stored.select(*batch.columns).unionByName(batch)
-        newest = (rows.groupBy(F.col("client_id").alias("_client"), F.col("posting_number").alias("_posting"))
+        # A pull without products counts too: it takes away the posting's lines.
+        newest = (rows.select(*pulls.columns).unionByName(pulls).groupBy(F.col("client_id").alias("_client"), F.col("posting_number").alias("_posting"))
                   .agg(F.max("fetched_at").alias("_newest")))
         on = (F.col("_client").eqNullSafe(F.col("client_id"))
               & F.col("_posting").eqNullSafe(F.col("posting_number"))
@@ -95,7 +97,7 @@ def ingest_postings(spark: SparkSession, folder: str, out_dir: str | None = None
         rows = rows.join(newest, on, "left_semi")
         return conform(nx.latest_per_key(rows, nx.POSTING_KEY, F.struct("fetched_at", "line_no")), POSTING_LINES)
 
-    published = merge_partitions(table, lines, posting_bucket(), merge)
+    published = merge_partitions(table, lines, posting_bucket(), merge, touched=pulls)
     postings.agg(F.count(F.lit(1)).alias("received")).crossJoin(
         published.agg(F.count(F.lit(1)).alias("written"),
                       F.count_distinct(F.struct(*nx.POSTING_KEY)).alias("distinct_keys"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrina.catalog import Tables
+from vitrina.catalog import Tables, read_if_written
 from vitrina.functions.schema import conform
 from vitrina.functions import cleaning as cl
 from vitrina.operators import ledger as lg
@@ -26,16 +27,22 @@ def sync_ledger(spark: SparkSession, folder: str, out_dir: str | None = None, bu
     aggregation gives exactly that table in a single pass, which is how an
     empty ledger is seeded. Run again on the same ``out_dir``, only entries
     whose digest is not stored yet are appended.
-    The table is partitioned by load day and only ever appended to.
+    The table is partitioned by load day and only ever appended to. Beside it
+    every load appends its audit: received, appended and skipped entries per tenant.
     """
     root = out_dir.rstrip("/") if out_dir else new_run_folder(spark, "ledger")
     entries = Tables(spark, folder).ledger_entries
-    try:
-        stored = spark.read.parquet(f"{root}/ledger")
-    except Exception:
-        stored = None
-    new = append_new_by_hash(stored, entries, lg.identity_columns(entries))
+    stored = read_if_written(spark, f"{root}/ledger")
+    # The new entries are stored before they are appended: the audit counts them when the ledger has changed.
+    staged = new_run_folder(spark, "ledger_batch")
+    append_new_by_hash(stored, entries, lg.identity_columns(entries)).write.parquet(staged)
+    new = spark.read.parquet(staged)
     clustered(new, ["loaded_on"], buckets).write.mode("append").partitionBy("loaded_on").parquet(f"{root}/ledger")
+    appended = new.groupBy("client_id").agg(F.count("*").alias("appended"))
+    (entries.groupBy("client_id").agg(F.count("*").alias("received")).join(appended, "client_id", "left")
+     .select("client_id", "received", F.coalesce("appended", F.lit(0)).alias("appended"),
+             (F.col("received") - F.coalesce("appended", F.lit(0))).alias("skipped"))
+     .write.mode("append").parquet(f"{root}/load_audit"))
     stored = spark.read.parquet(f"{root}/ledger")
     return conform(stored, LEDGER_COLUMNS + ", loaded_on date, row_hash string")
 

@@ -125,7 +125,7 @@ def transit_receivables_frame(spark: SparkSession, folder: str, as_of=AS_OF, day
     price = (deduped_facts(spark, folder).filter(F.col("sku").isNotNull() & F.col("list_price").isNotNull()
                                                  & (F.col("date") < F.lit(end)))
              .groupBy(F.upper("sku").alias("sku"))
-             .agg(F.max_by("list_price", "date").alias("price")))
+             .agg(F.max_by("list_price", F.struct("date", "list_price")).alias("price")))
     out = (moves.join(price, "sku", "left")
            .withColumn("to_channel_value", F.col("to_channel_qty") * F.col("price"))
            .withColumn("from_supplier_value", F.col("from_supplier_qty") * F.col("price"))

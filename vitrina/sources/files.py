@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import fnmatch
 import io
+import re
 import zipfile
 
 import pandas as pd
@@ -104,7 +105,7 @@ def _is_numeric(cell):
     return text.rlike(PLAIN_DECIMAL)
 
 
-def scan_csv_with_preamble(spark: SparkSession, paths, columns, sep: str = ";", width: int = 24,
+def scan_csv_with_preamble(spark: SparkSession, paths, columns, sep: str = ";",
                            min_text_cells: int = 3, total_prefixes=TOTAL_PREFIXES) -> DataFrame:
     """Ad-report CSV files with preamble, header somewhere below, totals and blanks.
 
@@ -117,6 +118,8 @@ def scan_csv_with_preamble(spark: SparkSession, paths, columns, sep: str = ";",
     lines = (_whole_files(spark, paths)
              .select("path", "file", F.posexplode(F.split(F.regexp_replace("value", f"^{BOM}", ""), "\r?\n"))
                      .alias("line_no", "line")))
+    # As many columns as the widest line can have; a quoted separator only makes it wider.
+    width = lines.agg(F.max(F.size(F.split("line", re.escape(sep))))).first()[0] or 1
     schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = lines.withColumn("cells", F.from_csv("line", schema, {"sep": sep}))
     cells = F.array(*[F.col(f"cells.c{i}") for i in range(width)])

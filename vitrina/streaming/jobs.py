@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrina.functions.calendar import utc_day
+from vitrina.catalog import read_if_written
 from vitrina.functions.cleaning import identity_digest
 from vitrina.operators.inventory import STOCK_KEY, STOCK_QTY
 from vitrina.operators.nested import AD_KEY
@@ -31,13 +32,7 @@ def _batch_path(sink: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, sink: str, schema: T.StructType | None = None) -> DataFrame | None:
     """All batch folders of a sink, with their ``batch_id``; None before the first batch."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(f"{sink.rstrip('/')}/{BATCHES}")
-    except Exception:
-        return None
+    return read_if_written(spark, f"{sink.rstrip('/')}/{BATCHES}", schema)
 
 
 def _run(query_builder, checkpoint: str):
