@@ -52,3 +52,11 @@ def test_stock_scan_reads_only_needed_columns(spark, data_root):
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     stock = [s for s in schemas if "history_id" in s]
     assert stock and all("created_at" not in s for s in stock)
+
+
+def test_newest_day_is_found_in_the_date_column_alone_and_limits_the_scan(spark, data_root):
+    from vitrina.plans.facts_jobs import latest_facts
+    plan = latest_facts(spark, f"{data_root}/sf0.001", days=2)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<date:date>" in plan
+    below_first_shuffle = plan[plan.rindex("hashpartitioning", 0, plan.index("FileScan")):plan.index("FileScan")]
+    assert "date_sub" in below_first_shuffle

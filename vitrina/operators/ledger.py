@@ -62,6 +62,9 @@ def select_ingest_window(ledger: DataFrame, accounts: DataFrame, as_of, *, lookb
     status = F.col("_status")
     active = F.broadcast(accounts.select(
         F.col("client_id"), F.col("status").alias("_status"), F.col("channel").alias("_channel")))
+    if date_range is None:  # The longest lookback holds for every tenant, and this filter reaches the scan.
+        longest = end - dt.timedelta(hours=max(lookback_hours, new_lookback_hours))
+        ledger = ledger.filter(F.col("date").between(F.lit(longest.date()), F.lit(end.date())))
     rows = ledger.join(active, "client_id", "inner")
     rows = rows.filter(~((status == STOP_STATUS) & F.col("_channel").isin(*stop_channels)) | status.isNull())
     if date_range is not None:

@@ -33,6 +33,19 @@ def window_facts(spark: SparkSession, folder: str, as_of=AS_OF, days: int | None
     return fx.dedup_facts(raw)
 
 
+def latest_facts(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 1, having: str | None = None) -> DataFrame:
+    """F restricted to the ``days`` days that end on the newest day before as_of.
+
+    The newest day comes from the raw rows, of which the subquery reads the date alone (and the
+    column ``having``, if rows without it don't count): removing overlaps never empties a day. The
+    range reaches the scan, and only rows inside it are deduplicated.
+    """
+    raw = fx.before(Tables(spark, folder).channel_facts, as_of)
+    counted = raw if having is None else raw.filter(F.col(having).isNotNull())
+    newest = counted.select(F.max("date")).scalar()
+    return fx.dedup_facts(raw.filter(F.col("date") >= F.date_sub(newest, days - 1)))
+
+
 def scan_mart_window(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 35) -> DataFrame:
     """Raw fact rows of the N whole days before as_of (as_of's day is incomplete)."""
     return fx.in_window(Tables(spark, folder).channel_facts, as_of, days)
@@ -48,7 +61,7 @@ def revenue_anomalies(spark: SparkSession, folder: str, as_of=AS_OF, lookback: i
 
 def top_movers(spark: SparkSession, folder: str, as_of=AS_OF, k: int = 5) -> DataFrame:
     """SKUs whose revenue moved most from the day before the latest day."""
-    out = detectors.top_movers(window_facts(spark, folder, as_of), Tables(spark, folder).sku_catalog, k=k)
+    out = detectors.top_movers(latest_facts(spark, folder, as_of, 2, having="sku"), Tables(spark, folder).sku_catalog, k=k)
     return conform(out, "sku string, name string, prev_revenue double, last_revenue double, delta double, "
                         "pct double, rank int")
 
@@ -61,7 +74,7 @@ def ad_ratio_spikes(spark: SparkSession, folder: str, as_of=AS_OF, lookback: int
 
 def low_cover(spark: SparkSession, folder: str, as_of=AS_OF, days: float = 5) -> DataFrame:
     """SKUs with few days of stock cover left on the latest day."""
-    out = detectors.low_cover(window_facts(spark, folder, as_of), Tables(spark, folder).sku_catalog, days=days)
+    out = detectors.low_cover(latest_facts(spark, folder, as_of), Tables(spark, folder).sku_catalog, days=days)
     return conform(out, "sku string, name string, cover_days double, rank int")
 
 

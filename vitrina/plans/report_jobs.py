@@ -14,12 +14,13 @@ from vitrina.functions.schema import conform
 from vitrina.operators import detectors, facts as fx, plans, quality, reports
 from vitrina.operators.sinks import VersionedTable
 from vitrina.plans import stock_jobs
-from vitrina.plans.facts_jobs import AS_OF, window_facts
+from vitrina.plans.facts_jobs import AS_OF, latest_facts, window_facts
 from vitrina.session import new_run_folder
 
 
 def _tagged(spark, folder, as_of, period, date_range=None):
-    return reports.split_periods(window_facts(spark, folder, as_of), period, date_range)
+    facts = latest_facts(spark, folder, as_of, 2 * period) if date_range is None else window_facts(spark, folder, as_of)
+    return reports.split_periods(facts, period, date_range)
 
 
 def split_periods(spark: SparkSession, folder: str, as_of=AS_OF, period: int = 14, date_range=None) -> DataFrame:
@@ -58,28 +59,28 @@ def expenses_by_series(spark: SparkSession, folder: str, as_of=AS_OF, period: in
 def metric_correlations(spark: SparkSession, folder: str, as_of=AS_OF, period: int = 60,
                         min_abs: float = 0.4, min_n: int = 15) -> DataFrame:
     """Strongest correlations among nine daily business metrics."""
-    return conform(reports.metric_correlations(window_facts(spark, folder, as_of), period, min_abs, min_n),
+    return conform(reports.metric_correlations(latest_facts(spark, folder, as_of, period + 1), period, min_abs, min_n),
                    "metric_a string, metric_b string, r double, n bigint, strong boolean")
 
 
 def top_correlation_per_line(spark: SparkSession, folder: str, as_of=AS_OF, period: int = 60,
                              min_abs: float = 0.4, min_n: int = 15) -> DataFrame:
     """Each product line's strongest metric correlation."""
-    return conform(reports.top_correlation_per_line(window_facts(spark, folder, as_of), period, min_abs, min_n),
+    return conform(reports.top_correlation_per_line(latest_facts(spark, folder, as_of, period + 1), period, min_abs, min_n),
                    "line string, metric_a string, metric_b string, r double, n bigint")
 
 
 def weekday_seasonality(spark: SparkSession, folder: str, as_of=AS_OF, period: int = 70, pct: float = 15,
                         min_n: int = 4) -> DataFrame:
     """Weekdays on which a line's revenue is consistently off its daily mean."""
-    return conform(reports.weekday_seasonality(window_facts(spark, folder, as_of), period, pct, min_n),
+    return conform(reports.weekday_seasonality(latest_facts(spark, folder, as_of, period + 1), period, pct, min_n),
                    "line string, weekday int, weekday_mean double, overall_mean double, dev_pct double, n bigint")
 
 
 def weekly_trend(spark: SparkSession, folder: str, as_of=AS_OF, period: int = 70, rho: float = 0.6,
                  min_weeks: int = 5) -> DataFrame:
     """Lines whose weekly revenue rises or falls steadily."""
-    return conform(reports.weekly_trend(window_facts(spark, folder, as_of), period, rho, min_weeks),
+    return conform(reports.weekly_trend(latest_facts(spark, folder, as_of, period + 1), period, rho, min_weeks),
                    "line string, weeks int, rho double, change_pct double")
 
 
@@ -148,13 +149,13 @@ def daily_report_run(spark: SparkSession, folder: str, as_of=AS_OF, k: int = 8,
     """The daily report: six detectors' findings, report date and staleness, written for the day."""
     t = Tables(spark, folder)
     facts = window_facts(spark, folder, as_of)
-    report_date = detectors.newest_date(facts)
+    report_date = detectors.newest_date(fx.before(t.channel_facts, as_of))
     findings = detectors.daily_findings(
         detectors.revenue_anomalies(window_facts(spark, folder, as_of, 35)),
-        detectors.top_movers(facts, t.sku_catalog),
+        detectors.top_movers(latest_facts(spark, folder, as_of, 2, having="sku"), t.sku_catalog),
         detectors.ad_ratio_spikes(window_facts(spark, folder, as_of, 35)),
         detectors.low_stock(stock_jobs.stock_history_frame(spark, folder), stock_qty),
-        detectors.low_cover(facts, t.sku_catalog, cover_days),
+        detectors.low_cover(latest_facts(spark, folder, as_of), t.sku_catalog, cover_days),
         detectors.plan_pace(facts, plans.plan_by_channel(t.plan_targets)),
         stock_qty=stock_qty, cover_days=cover_days, k=k, report_date=report_date,
         stale=detectors.stale_flag(report_date, as_of))
