@@ -122,10 +122,14 @@ def _features(text: Column | str) -> Column:
     return features(text)
 
 
-def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = SAMPLE) -> LinearScorer:
-    """Estimate the labellers on all documents and fit the scorer to at most ``sample`` of them."""
+def features(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Votes and feature slots of every document, worked out once and stored: key, votes, slots."""
     seen = docs.select(F.col(key).alias("key"), _features(text).alias("f")).select("key", "f.votes", "f.slots")
-    seen = stored(seen, "quality")
+    return stored(seen, "quality")
+
+
+def learn_from(seen: DataFrame, sample: int = SAMPLE) -> LinearScorer:
+    """Estimate the labellers on the votes of all documents and fit the scorer to at most ``sample`` of them."""
     found = seen.groupBy("votes").count().toArrow().sort_by("count")
     patterns = np.array(found["votes"].to_pylist(), np.int64).reshape(-1, len(LABELLERS))
     chances, _ = posteriors(patterns, found["count"].to_numpy())
@@ -136,6 +140,11 @@ def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int
                np.array([by_votes[tuple(v)] for v in rows["votes"].to_pylist()]))
 
 
+def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = SAMPLE) -> LinearScorer:
+    """A scorer learned from documents without labels; at most ``sample`` of them train the linear model."""
+    return learn_from(features(docs, key, text), sample)
+
+
 def score(text: Column | str, model: LinearScorer) -> Column:
     """Chance between 0 and 1 that a text is good."""
     @F.arrow_udf("double")
@@ -146,8 +155,20 @@ def score(text: Column | str, model: LinearScorer) -> Column:
     return chance(text)
 
 
+def score_slots(slots: Column | str, model: LinearScorer) -> Column:
+    """The same chance from feature slots that are already known."""
+    @F.arrow_udf("double")
+    def chance(arrays: pa.Array) -> pa.Array:
+        return pa.array(model.score([np.asarray(a.values) for a in arrays]), pa.float64())
+
+    return chance(slots)
+
+
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Score all documents by a model learned from heuristics alone: doc_id, score, kept."""
-    docs = documents(spark, folder).select("doc_id", "text")
-    scored = docs.select("doc_id", score("text", learn(docs)).alias("score"))
+    """Score all documents by a model learned from heuristics alone: doc_id, score, kept.
+
+    Texts are read once: the features that the model learns from are also those that it scores.
+    """
+    seen = features(documents(spark, folder).select("doc_id", "text"))
+    scored = seen.select(F.col("key").alias("doc_id"), score_slots("slots", learn_from(seen)).alias("score"))
     return scored.withColumn("kept", F.col("score") >= 0.5)
