@@ -11,7 +11,7 @@ from vitrina.plans.reference_sql import reference_queries
 # logic is covered by hand-built cases in test_detectors.py.
 THRESHOLD_BOUND = {"ad_ratio_spikes", "low_stock"}
 
-JOB_MODULES = ("facts_jobs", "stock_jobs", "ledger_jobs", "report_jobs", "ingest_jobs")
+JOB_MODULES = ("facts_jobs", "stock_jobs", "ledger_jobs", "report_jobs", "ingest_jobs", "settlement_jobs")
 
 
 def job(name):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrina.operators import payloads, reports
 from vitrina.operators.sinks import PartitionedTable, VersionedTable, upsert, upsert_partitions
 from vitrina.plans import ingest_jobs, ledger_jobs
-from vitrina.sources.files import scan_csv_with_preamble
+from vitrina.sources.files import scan_csv_with_preamble, scan_report_csv
 
 LINE = ("struct<offer_id:string,sku:bigint,name:string,quantity:bigint,price:string>")
 SERVICES = "struct<" + ",".join(f"marketplace_service_item_{n}:double" for n in "abcd") + ">"
@@ -95,3 +95,11 @@ def test_week_53_falls_back_to_the_last_year_that_has_it():
     assert reports.resolve_iso_week(53, "2027-01-10")[:2] == (2026, dt.date(2026, 12, 28))
     assert reports.resolve_iso_week(53, "2026-06-01")[0] == 2020
     assert reports.resolve_iso_week(1, "2027-01-10")[0] == 2027
+
+
+def test_reports_with_other_column_orders_go_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "b.csv").write_text("\ufeffb,a\r\n2,1\r\n", encoding="utf-8", newline="")
+    (tmp_path / "c.csv").write_text("b;c;a\n2;3;1\n")
+    rows = scan_report_csv(spark, [str(tmp_path / f"{n}.csv") for n in "abc"], ["a", "b"]).collect()
+    assert [tuple(r) for r in rows] == [("1", "2")] * 3

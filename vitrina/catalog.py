@@ -13,6 +13,7 @@ TABLES = (
     "accounts", "warehouses", "sku_catalog", "stock_items", "stock_changes",
     "cost_sheet", "transfers", "plan_targets", "channel_facts",
     "ledger_entries", "ad_stat_pages", "postings",
+    "category_nodes", "supplier_shipments", "market_orders", "finance_rows",
 )
 
 

@@ -46,6 +46,18 @@ def end_of_day_stock(changes: DataFrame, items: DataFrame, warehouses: DataFrame
             .select("date", *STOCK_KEY, "article", "warehouse", *STOCK_QTY))
 
 
+def newest_stock(changes: DataFrame, items: DataFrame, as_of) -> DataFrame:
+    """The state of each item and warehouse at the end of its newest day before ``as_of``, with its article.
+
+    That is the last non-delete image, so the days in between need not be worked out.
+    """
+    image = F.struct(*[F.col(c) for c in STOCK_QTY])
+    newest = (changes.filter((F.col("op") != "D") & (utc_day("changed_at") < F.lit(as_date(as_of))))
+              .groupBy(*STOCK_KEY).agg(F.max_by(image, F.struct("changed_at", "history_id")).alias("image"))
+              .select(*STOCK_KEY, "image.*"))
+    return newest.join(items.select(F.col("id").alias("item_id"), "article"), "item_id", "left")
+
+
 def cost_matches(costs: DataFrame, catalog: DataFrame, aliases=CHANNEL_ALIASES) -> DataFrame:
     """Pairs of cost-sheet rows and the catalogue SKUs their article names.
 

@@ -17,7 +17,7 @@ from vitrina.functions.calendar import as_date, iso_week_key, iso_weekday
 from vitrina.functions.schema import conform
 from vitrina.operators import detectors, facts as fx, inventory as inv, plans
 from vitrina.operators.sinks import VersionedTable
-from vitrina.plans.facts_jobs import AS_OF, deduped_facts
+from vitrina.plans.facts_jobs import AS_OF, deduped_facts, window_facts
 from vitrina.session import new_run_folder
 
 STOCK_HISTORY = ("date date, item_id string, warehouse_id string, article string, warehouse string, "
@@ -270,3 +270,40 @@ def snapshot_zero_missing(spark: SparkSession, folder: str, target_day: str = "2
     out = inv.snapshot_zero_missing(_day_rows(eod, target_day), _day_rows(eod, snapshot_day), owners=warehouse_ids)
     return conform(out, "item_id string, warehouse_id string, date date, available decimal(18,4), "
                         "reserved decimal(18,4), shipping decimal(18,4), total decimal(18,4), on_order decimal(18,4)")
+
+
+def replenishment_plan(spark: SparkSession, folder: str, as_of=AS_OF, cover_days: int = 60,
+                       transit_days: int = 14) -> DataFrame:
+    """How many units of each catalogue SKU to order so that stock covers ``cover_days`` of recent sales.
+
+    Sales of the last 30 days set the need. Marketplace stock, own stock, goods sent to marketplaces in
+    the last ``transit_days`` days and goods on the way from suppliers count against it. All sources are
+    stacked and summed per SKU in one shuffle.
+    """
+    t = Tables(spark, folder)
+    end = F.lit(as_date(as_of))
+    sku = lambda column: F.upper(column).alias("sku")
+    metrics = fx.current_metrics(deduped_facts(spark, folder), as_of)
+    sent_on = F.try_to_date(F.col("ship_date"), "dd.MM.yyyy")
+    on_the_way = (F.col("shipped_on") <= end) & (F.col("received_on").isNull() | (F.col("received_on") > end))
+    sources = {
+        "sold_30": window_facts(spark, folder, as_of, 30).select(sku("sku"), F.col("net_qty").alias("sold_30")),
+        "channel_stock": metrics.select(sku("sku"), F.col("stock").alias("channel_stock")),
+        "own_stock": inv.newest_stock(t.stock_changes, t.stock_items, as_of)
+                     .select(sku("article"), F.col("available").alias("own_stock")),
+        "to_market": t.transfers.filter(sent_on.between(F.date_sub(end, transit_days), end))
+                     .select(sku("article"), F.col("qty").alias("to_market")),
+        "inbound": t.supplier_shipments.filter(on_the_way).select(sku("article"), F.col("qty").alias("inbound")),
+    }
+    rows = t.sku_catalog.select(F.col("sku_upper").alias("sku"), F.lit(True).alias("listed"))
+    for source in sources.values():
+        rows = rows.unionByName(source.filter(F.col("sku").isNotNull()), allowMissingColumns=True)
+    sums = (rows.groupBy("sku")
+            .agg(F.max("listed").alias("listed"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sources])
+            .filter("listed"))
+    there = sum((F.col(c) for c in ("own_stock", "to_market", "inbound")), F.col("channel_stock"))
+    # Thirty times the need: its division is the last step, so whole units stay whole.
+    need = (F.col("sold_30") * cover_days - there * 30).cast("decimal(28,4)") / F.lit(30).cast("decimal(2,0)")
+    return conform(sums.withColumn("order_qty", F.greatest(F.ceil(need), F.lit(0))),
+                   "sku string, sold_30 bigint, channel_stock bigint, own_stock decimal(38,4), to_market decimal(38,4), "
+                   "inbound decimal(38,4), order_qty bigint")

@@ -64,30 +64,30 @@ def scan_json_envelope(spark: SparkSession, paths, schema: T.StructType, rows_pa
     return files.select(F.explode(rows).alias("r")).select("r.*")
 
 
-def detect_separators(spark: SparkSession, paths, candidates=(";", ",")) -> list[tuple[str, str]]:
-    """(file path, separator) for each file, from the counts in its header line.
+def report_layouts(spark: SparkSession, paths, candidates=(";", ",")) -> list[tuple[str, str, list[str]]]:
+    """(separator, header line, file paths) of each layout among the files.
 
-    Only file-level metadata comes back to the driver.
+    The separator is the candidate that stands most often in the header line. Only paths and header
+    lines come back to the driver.
     """
-    files = _whole_files(spark, paths).select("path", F.substring_index("value", "\n", 1).alias("head"))
+    head = F.rtrim(F.regexp_replace(F.substring_index("value", "\n", 1), f"^{BOM}", ""), F.lit("\r"))
+    files = _whole_files(spark, paths).select("path", head.alias("head"))
     counts = [F.size(F.split("head", "\\" + c if c in ".|^$" else c)) - 1 for c in candidates]
     best = F.lit(candidates[-1])
     for c, n in zip(candidates[:-1], counts[:-1]):
         best = F.when(n >= F.greatest(*counts), F.lit(c)).otherwise(best)
-    return [(r["path"], r["sep"]) for r in files.select("path", best.alias("sep")).collect()]
+    found = files.groupBy(best.alias("sep"), "head").agg(F.collect_list("path").alias("files"))
+    return [(r["sep"], r["head"], r["files"]) for r in found.orderBy("sep", "head").collect()]
 
 
 def scan_report_csv(spark: SparkSession, paths, columns=None) -> DataFrame:
     """Header CSV reports, comma or semicolon per file, every value as text.
 
-    A byte-order mark never reaches a column name; an empty field reads as
-    null. Files are grouped by separator and each group is one CSV scan.
+    Columns go by name, so files may order them differently. A byte-order mark never reaches a column
+    name; an empty field reads as null. Files with the same header line are one CSV scan.
     """
-    by_sep: dict[str, list[str]] = {}
-    for path, sep in detect_separators(spark, paths):
-        by_sep.setdefault(sep, []).append(path)
     out = None
-    for sep, group in sorted(by_sep.items()):
+    for sep, _, group in report_layouts(spark, paths):
         df = (spark.read.option("header", True).option("sep", sep).option("encoding", "UTF-8")
               .option("multiLine", True).option("escape", '"').option("inferSchema", False).csv(group))
         df = df.toDF(*[c.lstrip(BOM).strip() for c in df.columns])

@@ -150,7 +150,7 @@ INBOX_COLUMNS = ("advert_id bigint, date date, app_type int, nm_id bigint, name
 def inbox_batch(sink: str, tenant_pattern: str):
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.withColumn("client_id", F.regexp_extract("file_path", tenant_pattern, 1))
-                .filter(F.col("client_id") != "").drop("file_path"))
+                .filter(F.col("client_id") != "").drop("file_path").dropna(subset=list(AD_KEY)))
         order = F.struct("fetched_at", "sum", "views")
         cols = [c for c in rows.columns if c not in AD_KEY]
         rows = (rows.groupBy(*AD_KEY).agg(F.max_by(F.struct(*cols), order).alias("r")).select(*AD_KEY, "r.*"))
@@ -164,7 +164,7 @@ def stream_inbox_upsert(spark: SparkSession, inbox_glob: str, sink: str, checkpo
     """Pick up new ad report CSV files from per-tenant inbox folders and upsert them.
 
     The tenant is the numeric suffix of the file's folder; files elsewhere
-    are skipped. Processed files are moved to ``archive`` by the source
+    are skipped, and so are rows without a full key. Processed files are moved to ``archive`` by the source
     (``cleanSource=archive``). The keyed table is the union of batch folders
     reduced to the latest pull per key.
     """
