@@ -1,6 +1,7 @@
 import random
 
 from vitrina.llm.passages import shortened, without_repeats
+from vitrina.llm.words import Words
 
 
 def by_hand(docs):
@@ -33,6 +34,16 @@ def test_repeats_are_cut_as_by_hand(spark):
     assert found == by_hand(docs)
 
 
+def test_windows_with_half_equal_digests_stay(spark):
+    start = " ".join(f"word{i}" for i in range(19))
+    # Endings made up for the test, so that the upper 32 bits of both windows' digests are equal.
+    texts = [f"{start} end30669", f"{start} end45769"]
+    first, second = (int(Words(t).digests(20)[0]) for t in texts)
+    assert first >> 32 == second >> 32 and first != second
+    rows = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.kept_text, r.n_removed) for r in rows} == {0: (texts[0], 0), 1: (texts[1], 0)}
+
+
 def test_odd_rows_stay(odd_docs, no_docs):
     rows = shortened(odd_docs).collect()
     assert len(rows) == 9 and rows[0].asDict().keys() == {"doc_id", "text", "score"}

@@ -13,8 +13,8 @@ hash. Equal windows have equal marked phrases, so a passage can only recur where
 4. Each document drops the words that its repeated windows cover.
 
 No step gathers the places of a passage: they meet as minimums, so a passage in a third of all
-documents is no special case. Digests of phrases and runs have 64 bits; windows with the same marked
-phrase are told apart by 32 more.
+documents is no special case. Phrases, runs and windows have digests of 64 bits, and windows are only
+compared with those of the same marked phrase.
 """
 
 from __future__ import annotations
@@ -140,7 +140,7 @@ def _locate(key_type: pa.DataType):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, key_type).take(pa.array(owner)), pa.array(starts.astype(np.int32)),
                  pa.array(whole.view(np.int64)), pa.array(phrases.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array((windows >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(windows.view(np.int64)))],
                 names=["key", "start", "whole", "phrase", "windows"])
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +182,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     runs = stored(
         inputs.repartition("shard").sortWithinPartitions("shard", F.col("phrase").isNull())
         .mapInArrow(_locate(to_arrow_type(kind)),
-                    f"key {kind.simpleString()}, start int, whole long, phrase long, windows array<int>"), "passages")
+                    f"key {kind.simpleString()}, start int, whole long, phrase long, windows array<long>"), "passages")
 
     here = F.struct("key", "start")
     # Runs with the same digest have the same words, so any one's phrase and windows stand for all.
