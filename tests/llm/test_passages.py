@@ -1,6 +1,8 @@
 import random
 
-from vitrina.llm.passages import shortened, without_repeats
+import pyarrow as pa
+
+from vitrina.llm.passages import _recurring, shortened, without_repeats
 from vitrina.llm.words import Words
 
 
@@ -44,6 +46,28 @@ def test_windows_with_half_equal_digests_stay(spark):
     assert {r.doc_id: (r.kept_text, r.n_removed) for r in rows} == {0: (texts[0], 0), 1: (texts[1], 0)}
 
 
+def test_rows_of_a_frequent_phrase_are_passed_on_at_once():
+    rows = [(1, 0, 1), (2, 0, 2), (3, 0, 1), *((4, shard, 1) for shard in range(50)), (5, 0, 1), (6, 7, 1), (6, 8, 1), (7, 0, 1)]
+    read, passed = 0, []
+
+    def batches():
+        nonlocal read
+        for phrase, shard, times in rows:
+            read += 1
+            yield pa.RecordBatch.from_pydict({"phrase": [phrase], "shard": [shard], "times": [times]})
+
+    for batch in _recurring(batches()):
+        passed += zip(batch["phrase"].to_pylist(), batch["shard"].to_pylist())
+        assert len(passed) >= read - 3
+        if passed[-1][0] == 4 and passed[-1][1] == 49:
+            break
+    assert passed == [(2, 0), *((4, shard) for shard in range(50))]
+    whole = pa.RecordBatch.from_pydict(dict(zip(("phrase", "shard", "times"), map(list, zip(*rows)))))
+    found = [(p, s) for b in _recurring(iter([whole.slice(0, 9), whole.slice(9)]))
+             for p, s in zip(b["phrase"].to_pylist(), b["shard"].to_pylist())]
+    assert found == [*passed, (6, 7), (6, 8)]
+
+
 def test_odd_rows_stay(odd_docs, no_docs):
     rows = shortened(odd_docs).collect()
     assert len(rows) == 9 and rows[0].asDict().keys() == {"doc_id", "text", "score"}

@@ -65,25 +65,22 @@ def _phrase_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by phrase, those whose phrase was met twice or more. Few rows are held back between batches."""
-    held = None
+    """Of rows sorted by phrase, those whose phrase was met twice or more.
+
+    A second row settles that a phrase recurs, so at most one row is held back between batches.
+    """
+    held = known = None
     for batch in batches:
-        table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-        phrases = table["phrase"].to_numpy()
-        end = np.searchsorted(phrases, phrases[-1])
-        held = table.slice(end)
-        yield from _often(table.slice(0, end))
-    if held is not None:
-        yield from _often(held)
-
-
-def _often(table: pa.Table) -> list[pa.RecordBatch]:
-    phrases, times = table["phrase"].to_numpy(), table["times"].to_numpy()
-    if not len(phrases):
-        return []
-    firsts = np.concatenate([[0], np.nonzero(np.diff(phrases))[0] + 1])
-    often = np.repeat(np.add.reduceat(times, firsts) > 1, np.diff([*firsts, len(phrases)]))
-    return table.select(["shard", "phrase"]).filter(pa.array(often)).to_batches()
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch] if held is None else [held, batch])
+        phrases, times = table["phrase"].to_numpy(), table["times"].to_numpy()
+        firsts = np.concatenate([[0], np.nonzero(np.diff(phrases))[0] + 1])
+        often = np.add.reduceat(times, firsts) > 1
+        often[0] |= phrases[0] == known
+        held, known = (None, phrases[-1]) if often[-1] else (batch.slice(batch.num_rows - 1), None)
+        often = np.repeat(often, np.diff([*firsts, len(phrases)]))
+        yield from table.select(["shard", "phrase"]).filter(pa.array(often)).to_batches()
 
 
 class _Shard:
