@@ -37,6 +37,7 @@ OUTSIDE_NAMES = set("ad ads advert advertisement adverts banner breadcrumb bread
                     "disqus footer login masthead menu modal nav navbar navigation newsletter notice pagination popup "
                     "promo promoted recommended related share sharing sidebar signup social sponsor sponsored subscribe "
                     "widget".split())
+CUT_TAG = re.compile(r"^</?[a-zA-Z].*", re.S)
 NAME_GAP = re.compile(r"[^a-z]+")
 
 #: Share of its points that a paragraph passes to each element around it, from the nearest outwards.
@@ -62,6 +63,8 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[int, list[str], list[int]]] = []
         self.fresh = True
         self.feed(html)
+        # A tag that the page's end cuts short is no text.
+        self.rawdata = CUT_TAG.sub("", self.rawdata)
         self.close()
 
     def _end(self, depth: int) -> None:
