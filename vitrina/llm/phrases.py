@@ -30,8 +30,10 @@ from vitrina.llm.frames import documents, stored
 #: Words of the longest phrase.
 LONGEST = 3
 #: Suffixes of one subtree that a task holds in memory, and words that a task gathers before it sends them on.
-BUDGET = 1 << 21
-CHUNK = 1 << 21
+BUDGET = 1 << 20
+CHUNK = 1 << 20
+#: Bytes of text that are split into words at a time, unless a single text is longer.
+PART_BYTES = 1 << 22
 #: Frequent words are known to every task; no more than this many words can each be this part of all words.
 FREQUENT_PART = 1 << 17
 #: Language of texts without one.
@@ -41,6 +43,14 @@ END = "."
 PIECE_GAP = r"[.,;:!?\n-\r]"
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of about PART_BYTES."""
+    before = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.nonzero(np.diff(before // PART_BYTES))[0] + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        yield batch.slice(a, b - a)
+
+
 def _words(texts: pa.Array) -> pa.Array:
     """All words of the texts in order, with an END after each piece; only A to Z are lower-cased."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -58,18 +68,25 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array,
     def flush() -> Iterator[tuple[str, pa.Array, np.ndarray]]:
         for lang, parts in gathered.items():
             coded = pa.concat_arrays(parts).dictionary_encode()
-            yield lang, coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
+            numbers = coded.indices.to_numpy(zero_copy_only=False)
+            # Phrases end where a piece ends, so even one long text can be cut there.
+            ends = np.nonzero(numbers == pc.index(coded.dictionary, END).as_py())[0] + 1
+            cuts = [0, *ends[np.nonzero(np.diff(ends // CHUNK))[0] + 1].tolist(), len(numbers)]
+            for a, b in zip(cuts, cuts[1:]):
+                if a < b:
+                    yield lang, coded.dictionary, numbers[a:b]
         gathered.clear()
 
     for batch in batches:
-        langs = batch.column(0).dictionary_encode()
-        for number, lang in enumerate(langs.dictionary.to_pylist()):
-            words = _words(batch.column(1).filter(pc.equal(langs.indices, number)))
-            gathered.setdefault(lang, []).append(words)
-            size += len(words)
-        if size >= CHUNK:
-            yield from flush()
-            size = 0
+        for part in _parts(batch):
+            langs = part.column(0).dictionary_encode()
+            for number, lang in enumerate(langs.dictionary.to_pylist()):
+                words = _words(part.column(1).filter(pc.equal(langs.indices, number)))
+                gathered.setdefault(lang, []).append(words)
+                size += len(words)
+            if size >= CHUNK:
+                yield from flush()
+                size = 0
     yield from flush()
 
 
