@@ -282,44 +282,60 @@ def snapshot_history(pulls: DataFrame, keys, stamp_col: str = "fetched_at") -> D
             .select("snapshot_date", *keys, "s.*"))
 
 
-def infer_json_batch(spark: SparkSession, path: str) -> DataFrame:
-    """Read one JSON-lines batch with inferred types (new fields become visible)."""
-    return spark.read.option("mode", "PERMISSIVE").json(path)
+COLUMNS_SCHEMA = "name string, type string, seq bigint"
 
 
-def evolve_schema(spark: SparkSession, batch_paths, overrides: dict[str, str] | None = None,
-                  frozen: bool = False) -> tuple[DataFrame, T.StructType]:
-    """Append JSON batches whose records gain fields over time.
+class GrowingTable:
+    """A Parquet table that gains columns as batches bring them, without rewriting stored files.
 
-    The first batch fixes the table schema. A field first seen in a later
-    batch is added as a nullable column of the type inferred from that batch;
-    types never widen, and a value that does not fit the stored type becomes
-    null. ``overrides`` (field -> type) win over inference. With ``frozen``
-    new fields are ignored. Returns the union of all batches projected onto
-    the final schema, plus that schema.
+    The columns and their types are kept beside the data, as one small row each, and every read goes by them:
+    files from before a column came show null in it. A column keeps its first type; later values that don't
+    fit it become null. Every load has a name and a folder, so loading it again replaces it.
     """
-    overrides = overrides or {}
-    fields: dict[str, T.DataType] = {}
-    frames = []
-    for i, path in enumerate(batch_paths):
-        batch = infer_json_batch(spark, path)
-        for f in batch.schema.fields:
-            if f.name in fields:
-                continue
-            if frozen and i > 0:
-                continue
-            dtype = T.StructType.fromDDL(f"v {overrides[f.name]}").fields[0].dataType if f.name in overrides else f.dataType
-            fields[f.name] = dtype
-        frames.append(batch)
-    schema = T.StructType([T.StructField(n, t, True) for n, t in fields.items()])
-    out = None
-    for batch in frames:
-        cols = []
-        for name, dtype in fields.items():
-            if name in batch.columns:
-                cols.append(F.col(name).try_cast(dtype).alias(name))
-            else:
-                cols.append(F.lit(None).cast(dtype).alias(name))
-        part = batch.select(*cols)
-        out = part if out is None else out.unionByName(part)
-    return out, schema
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def columns(self) -> dict[str, str]:
+        stored = read_if_written(self.spark, f"{self.root}/_columns", COLUMNS_SCHEMA)
+        if stored is None:
+            return {}
+        found: dict[str, str] = {}
+        for row in sorted(stored.collect(), key=lambda r: (r["seq"], r["name"])):
+            found.setdefault(row["name"], row["type"])
+        return found
+
+    def append(self, batch: DataFrame, load: str, types: dict[str, str] | None = None, frozen: bool = False) -> None:
+        """Store a batch; ``types`` decide the type of new columns, ``frozen`` leaves new columns out."""
+        known = self.columns()
+        if not (frozen and known):
+            new = {f.name: (types or {}).get(f.name, f.dataType.simpleString()) for f in batch.schema.fields if f.name not in known}
+            if new:
+                # Columns come first: without its data, a column only shows nulls.
+                rows = [(name, kind, time.time_ns()) for name, kind in new.items()]
+                self.spark.createDataFrame(rows, COLUMNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_columns")
+                known |= new
+        kept = [F.col(f"`{name}`").try_cast(kind).alias(name) for name, kind in known.items() if name in batch.columns]
+        batch.select(*kept).write.mode("overwrite").parquet(f"{self.root}/rows/load={load}")
+
+    def read(self) -> DataFrame | None:
+        """All rows under all columns; None before the first load."""
+        known = self.columns()
+        if not known:
+            return None
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in known.items())
+        stored = read_if_written(self.spark, f"{self.root}/rows", schema)
+        return None if stored is None else stored.select(*[F.col(f"`{c}`") for c in known])
+
+
+def evolve_schema(table: GrowingTable, batch_paths, overrides: dict[str, str] | None = None, frozen: bool = False) -> DataFrame | None:
+    """Append JSON-lines batches whose records gain fields over time; returns the stored table.
+
+    A new field becomes a nullable column of the type inferred from its first batch, unless ``overrides``
+    names one. With ``frozen`` only the first batch brings columns.
+    """
+    for path in batch_paths:
+        batch = table.spark.read.option("mode", "PERMISSIVE").json(path)
+        table.append(batch, path.rstrip("/").rsplit("/", 1)[-1].replace("=", "-"), overrides, frozen)
+    return table.read()

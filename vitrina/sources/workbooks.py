@@ -1,97 +1,160 @@
 """Spreadsheet workbooks as a cell table, and the sheet layouts the reports use.
 
-A workbook (XLSX: a ZIP of XML parts) is decoded in a Python worker with
-``zipfile`` and ``xml.etree`` (shared strings, inline strings, sparse cells);
-everything after that is Spark: one row per (file, sheet, row) with the
-row's cells as ``array<string>``, then header detection, multi-row headers
-and positional layouts as DataFrame operations. A workbook is one report
-file, bounded by the marketplace's export size.
+A workbook (XLSX: a ZIP of XML parts) is decoded in a Python worker, one row after the other, so a large
+sheet needs no more memory than a small one; only the workbook's shared texts are held. What follows is
+Spark: one row per (file, sheet, row) with the row's cells as ``array<string>``, then header detection,
+multi-row headers and positional layouts as DataFrame operations.
+
+A number whose cell shows it as a date becomes that date (``yyyy-MM-dd``, with a time only if it has one).
+Other numbers keep the digits that the file holds.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
 REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+MAIN = f"{{{NS['m']}}}"
 
 CELL_TABLE = "file string, sheet string, row_no int, cells array<string>"
+ROWS_AT_ONCE = 5000
+
+#: Built-in number formats that show a date, with or without a time.
+DATE_FORMATS = {*range(14, 18), 22, *range(27, 37), *range(50, 59)}
+#: Parts of a number format that show no digits of the value: quoted or escaped text, colours and conditions.
+FORMAT_TEXT = re.compile(r'"[^"]*"|\\.|_.|\*.|\[[^\]]*\]')
+LAST_DAY = 2958465
 
 
 def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
     n = 0
-    for ch in letters:
+    for ch in ref:
+        if not ch.isalpha():
+            break
         n = n * 26 + (ord(ch) - 64)
     return n - 1
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
+    return "".join(t.text or "" for t in el.iter(f"{MAIN}t"))
+
+
+def _date_styles(styles: ET.Element) -> set[str]:
+    """Cell styles whose number format shows a date."""
+    custom = {f.get("numFmtId"): FORMAT_TEXT.sub("", f.get("formatCode", "")).lower() for f in styles.iter(f"{MAIN}numFmt")}
+    dates = {i for i, code in custom.items() if "general" not in code and ("d" in code or "y" in code)}
+    formats = styles.find("m:cellXfs", NS)
+    return {str(i) for i, xf in enumerate(() if formats is None else formats)
+            if (n := xf.get("numFmtId", "0")) in dates or (n not in custom and int(n) in DATE_FORMATS)}
+
+
+def _as_date(number: str, from_1904: bool) -> str:
+    """A day number as a date; numbers that no calendar day has stay as they are."""
+    days = float(number) + 1462 * from_1904
+    if not 1 <= days < LAST_DAY + 1:
+        return number
+    # Day 60 is 29 February 1900, which never was; the days before it count from one day later.
+    moment = dt.datetime(1899, 12, 30 + (days < 60)) + dt.timedelta(seconds=round(days * 86400))
+    return moment.strftime("%Y-%m-%d" if moment.time() == dt.time() else "%Y-%m-%d %H:%M:%S")
 
 
-def decode_workbook(content: bytes):
+def decode_workbook(content: bytes) -> Iterator[tuple[str, int, list[str | None]]]:
     """Yield (sheet name, row number, cells) of every sheet of one XLSX file."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         names = set(zf.namelist())
-        shared = []
+        shared, rels, dates = [], {}, set()
         if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", NS)]
-        rels = {}
+            with zf.open("xl/sharedStrings.xml") as part:
+                for _, el in ET.iterparse(part):
+                    if el.tag == f"{MAIN}si":
+                        shared.append(_text(el))
+                        el.clear()
+        if "xl/styles.xml" in names:
+            dates = _date_styles(ET.fromstring(zf.read("xl/styles.xml")))
         if "xl/_rels/workbook.xml.rels" in names:
             for rel in ET.fromstring(zf.read("xl/_rels/workbook.xml.rels")).findall(f"{REL_NS}Relationship"):
                 rels[rel.get("Id")] = rel.get("Target")
         book = ET.fromstring(zf.read("xl/workbook.xml"))
+        properties = book.find("m:workbookPr", NS)
+        from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+
+        def value_of(c: ET.Element) -> str | None:
+            kind = c.get("t", "n")
+            if kind == "inlineStr":
+                return _text(c)
+            v = c.find("m:v", NS)
+            if v is None or v.text is None:
+                return None
+            if kind == "s":
+                return shared[int(v.text)]
+            if kind == "b":
+                return "TRUE" if v.text == "1" else "FALSE"
+            return _as_date(v.text, from_1904) if kind == "n" and c.get("s") in dates else v.text
+
         for sheet in book.find("m:sheets", NS).findall("m:sheet", NS):
             target = rels.get(sheet.get(f"{{{NS['r']}}}id"), "")
             part = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
             if part not in names:
                 continue
-            root = ET.fromstring(zf.read(part))
-            for row in root.iter(f"{{{NS['m']}}}row"):
-                values = {}
-                for c in row.findall("m:c", NS):
-                    kind = c.get("t")
-                    v = c.find("m:v", NS)
-                    if kind == "s" and v is not None:
-                        value = shared[int(v.text)]
-                    elif kind == "inlineStr":
-                        value = _text(c)
-                    elif kind == "b" and v is not None:
-                        value = "TRUE" if v.text == "1" else "FALSE"
-                    else:
-                        value = v.text if v is not None else None
-                    values[_column_index(c.get("r"))] = value
-                if values:
-                    width = max(values) + 1
-                    yield sheet.get("name"), int(row.get("r")), [values.get(i) for i in range(width)]
+            with zf.open(part) as rows:
+                row_no, above = 0, None
+                for event, el in ET.iterparse(rows, ("start", "end")):
+                    if event == "start":
+                        above = el if el.tag == f"{MAIN}sheetData" else above
+                    elif el.tag == f"{MAIN}row":
+                        row_no, values = int(el.get("r", row_no + 1)), []
+                        for c in el.findall("m:c", NS):
+                            place = _column_index(c.get("r")) if c.get("r") else len(values)
+                            values += [None] * (place - len(values))
+                            values.append(value_of(c))
+                        if values:
+                            yield sheet.get("name"), row_no, values
+                        above.clear()
 
 
 def _decode_batches(batches):
     for pdf in batches:
-        files, sheets, rows, cells = [], [], [], []
+        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            for sheet, row_no, values in decode_workbook(content):
-                files.append(path)
-                sheets.append(sheet)
-                rows.append(row_no)
-                cells.append(values)
-        yield pd.DataFrame({"file": files, "sheet": sheets, "row_no": rows, "cells": cells})
+            for row in decode_workbook(content):
+                rows.append((path, *row))
+                if len(rows) == ROWS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=["file", "sheet", "row_no", "cells"])
+                    rows = []
+        yield pd.DataFrame(rows, columns=["file", "sheet", "row_no", "cells"])
+
+
+def workbook_files(spark: SparkSession, paths) -> DataFrame:
+    """One row per workbook: path and content."""
+    return spark.read.format("binaryFile").load(paths).select("path", "content")
+
+
+def workbook_cells(files: DataFrame) -> DataFrame:
+    """The cell table of workbooks that are given as rows of path and content.
+
+    Store it before using it more than once: every use decodes the workbooks again.
+    """
+    return files.select("path", "content").mapInPandas(_decode_batches, CELL_TABLE)
 
 
 def scan_workbooks(spark: SparkSession, paths, sheets=None) -> DataFrame:
     """Decode many workbooks into one cell table; rows without a truthy cell drop."""
-    raw = spark.read.format("binaryFile").load(paths).select("path", "content")
-    cells = raw.mapInPandas(_decode_batches, CELL_TABLE)
+    return filled_rows(workbook_cells(workbook_files(spark, paths)), sheets)
+
+
+def filled_rows(cells: DataFrame, sheets=None) -> DataFrame:
     if sheets:
         cells = cells.filter(F.col("sheet").isin(*sheets))
     truthy = F.exists("cells", lambda c: c.isNotNull() & (F.trim(c) != "") & (c != "0") & (F.upper(c) != "FALSE"))
@@ -166,25 +229,41 @@ def reorder_day_month_year(c):
                   F.date_format(F.try_to_date(col, "d.M.yyyy"), "yyyy-MM-dd")).otherwise(col)
 
 
-def sheet_positional(cells: DataFrame, layouts: dict) -> DataFrame:
-    """Split a workbook into tables named by position.
+class SheetLayout(NamedTuple):
+    """Where a sheet's data begins, what its columns are called and which table they fill."""
+
+    sheet: str
+    table: str
+    first_row: int
+    fields: tuple[str, ...]
+
+
+def sheet_positional(cells: DataFrame, layouts: list[SheetLayout], header_start: str) -> DataFrame:
+    """Rows of sheets whose columns are known by position: file, sheet, row_no, table and record.
 
-    ``layouts`` maps a sheet name to (start_row, column names). Rows from the
-    start row on become records with the given names; surplus cells drop,
-    rows repeating the header drop, and 'd.m.y' text in fields whose name
-    contains 'date' is reordered to ISO.
+    All sheets are split in one pass. Rows above a sheet's first row, blank rows and rows that repeat its
+    header (their first cell is ``header_start``) drop, as do cells beyond the layout. Day.month.year text in
+    fields with date in their name is reordered to ISO; empty cells are null.
     """
-    out = None
-    for sheet, (start, names) in layouts.items():
-        rows = cells.filter((F.col("sheet") == sheet) & (F.col("row_no") >= start))
-        named = rows.select("file", "sheet", "row_no", *[F.get("cells", i).alias(n) for i, n in enumerate(names)])
-        is_header = None
-        for n in names:
-            cond = F.coalesce(F.col(n) == F.lit(n), F.lit(False))
-            is_header = cond if is_header is None else is_header & cond
-        named = named.filter(~is_header)
-        named = named.withColumns({n: reorder_day_month_year(n) for n in names if "date" in n})
-        record = F.create_map(*[x for n in names for x in (F.lit(n), F.col(n))])
-        part = named.select("file", "sheet", "row_no", record.alias("record"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    def known(values: dict) -> Column:
+        return F.create_map(*[F.lit(v) for item in values.items() for v in item])[F.col("sheet")]
+
+    first = known({s.sheet: s.first_row for s in layouts})
+    fields = F.split(known({s.sheet: ",".join(s.fields) for s in layouts}), ",")
+    filled = F.exists("cells", lambda c: c != "")
+    rows = cells.where((F.col("row_no") >= first) & filled & ~F.coalesce(F.get("cells", F.lit(0)) == header_start, F.lit(False)))
+    rows = rows.select("file", "sheet", "row_no", known({s.sheet: s.table for s in layouts}).alias("table"), fields.alias("fields"), "cells")
+
+    def value(name: Column, i: Column) -> Column:
+        cell = F.get("cells", i)
+        text = F.when(cell != "", cell)
+        return F.when(name.contains("date"), reorder_day_month_year(text)).otherwise(text)
+
+    return rows.select("file", "sheet", "row_no", "table", F.map_from_arrays("fields", F.transform("fields", value)).alias("record"))
+
+
+def write_sheet_tables(records: DataFrame, layouts: list[SheetLayout], out_dir: str) -> None:
+    """Write one table per sheet, ``<out_dir>/<table>``, with the file and all fields of its layout as columns."""
+    for layout in layouts:
+        fields = [F.col("record")[name].alias(name) for name in layout.fields]
+        records.where(F.col("table") == layout.table).select("file", "row_no", *fields).write.mode("overwrite").parquet(f"{out_dir}/{layout.table}")
