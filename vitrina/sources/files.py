@@ -9,16 +9,15 @@ bound.
 from __future__ import annotations
 
 import fnmatch
-import io
 import re
-import zipfile
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrina.functions.cleaning import PLAIN_DECIMAL
+from vitrina.sources.archives import archive_members, member_texts
+from vitrina.sources.reports import report_records
 
 # Fields of a wrapping object that may hold the rows, in the order tried.
 ENVELOPE_KEYS = ("data", "rows", "items", "result", "statistics")
@@ -143,47 +142,21 @@ def scan_csv_with_preamble(spark: SparkSession, paths, columns, sep: str = ";",
     return data.select("path", "file", *[F.col("record")[c].alias(c) for c in columns])
 
 
-def _zip_rows(member_glob: str):
-    def decode(batches):
-        for pdf in batches:
-            archives, members, lines = [], [], []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                name = path.rsplit("/", 1)[-1]
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for info in zf.infolist():
-                        if info.is_dir() or not fnmatch.fnmatch(info.filename, member_glob):
-                            continue
-                        with zf.open(info) as fh:
-                            for raw in io.TextIOWrapper(fh, encoding="utf-8-sig"):
-                                raw = raw.rstrip("\r\n")
-                                if raw:
-                                    archives.append(name)
-                                    members.append(info.filename)
-                                    lines.append(raw)
-                if len(lines) >= 10000:
-                    yield pd.DataFrame({"archive": archives, "member": members, "line": lines})
-                    archives, members, lines = [], [], []
-            if lines:
-                yield pd.DataFrame({"archive": archives, "member": members, "line": lines})
-    return decode
-
-
-def scan_zip_reports(spark: SparkSession, paths, member_glob: str, schema: T.StructType,
+def scan_zip_reports(spark: SparkSession, archives: DataFrame, member_glob: str, schema: T.StructType,
                      fmt: str = "json", options: dict | None = None) -> DataFrame:
     """JSON-lines or CSV members of many ZIP archives, with archive and member names.
 
-    Archives are read as binary files (one archive per row, split across
-    tasks); a Python worker lists and decompresses each archive and yields
-    its lines in Arrow batches; parsing the lines is then ``from_json`` /
-    ``from_csv`` in the JVM. Members not matching ``member_glob`` are skipped.
+    ``archives`` has the columns path and content. Members not matching ``member_glob`` are never unpacked. The
+    others are spread over tasks one by one. CSV members have a header: their columns go by name, and what
+    doesn't fit the schema's type is null.
     """
-    raw = spark.read.format("binaryFile").load(paths).select("path", "content")
-    lines = raw.mapInPandas(_zip_rows(member_glob), "archive string, member string, line string")
-    if fmt == "json":
-        parsed = F.from_json("line", schema, options)
-    else:
-        parsed = F.from_csv("line", schema.simpleString()[7:-1].replace(":", " "), options or {})
-    return lines.select("archive", "member", parsed.alias("r")).select("archive", "member", "r.*")
+    texts = member_texts(archive_members(archives, fnmatch.translate(member_glob)))
+    if fmt == "csv":
+        record = F.col("record")
+        columns = [F.when(record[f.name] != "", record[f.name]).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+        return report_records(texts).select("archive", "member", *columns)
+    lines = texts.select("archive", "member", F.explode(F.split("value", "\r?\n")).alias("line")).where(F.trim("line") != "")
+    return lines.select("archive", "member", F.from_json("line", schema, options).alias("r")).select("archive", "member", "r.*")
 
 
 def attach_file_metadata(rows: DataFrame, file_col: str = "file_path", folder_pattern: str = r"_(\d+)/[^/]*$",
