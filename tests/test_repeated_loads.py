@@ -103,3 +103,19 @@ def test_reports_with_other_column_orders_go_by_name(spark, tmp_path):
     (tmp_path / "c.csv").write_text("b;c;a\n2;3;1\n")
     rows = scan_report_csv(spark, [str(tmp_path / f"{n}.csv") for n in "abc"], ["a", "b"]).collect()
     assert [tuple(r) for r in rows] == [("1", "2")] * 3
+
+
+def test_a_daily_load_rewrites_only_the_days_of_its_postings(spark, tmp_path):
+    """A posting whose order day was corrected moves, and an older pull that comes late changes nothing."""
+    day = [dt.datetime(2026, 7, d) for d in range(1, 9)]
+    kind = "client_id string, posting_number string, status string, in_process_at timestamp, fetched_at timestamp"
+    loads = [[("t", "a", "new", day[0], day[0]), ("t", "b", "new", day[1], day[1]), ("t", "c", "new", day[2], day[2])],
+             [("t", "b", "sent", day[4], day[5])], [("t", "b", "late", day[6], day[3])]]
+    table, versions = PartitionedTable(spark, str(tmp_path / "postings")), []
+    for rows in loads:
+        merged = upsert_partitions(table, spark.createDataFrame(rows, kind), ("client_id", "posting_number"), "fetched_at", ingest_jobs.posting_day(), moving=True)
+        versions.append(table.current())
+        assert len({r.posting_number for r in merged.collect()}) == merged.count() == 3
+    assert {r.posting_number: (r.status, r.in_process_at) for r in merged.collect()}["b"] == ("sent", day[4])
+    assert {p for p in versions[1] if versions[1][p] != versions[0].get(p)} == {"2026-07-02", "2026-07-05"}
+    assert versions[2]["2026-07-01"] == versions[0]["2026-07-01"] and versions[2]["2026-07-03"] == versions[0]["2026-07-03"]

@@ -153,27 +153,34 @@ class PartitionedTable:
 
 
 def merge_partitions(table: PartitionedTable, batch: DataFrame, part, merge,
-                     touched: DataFrame | None = None) -> DataFrame:
+                     touched: DataFrame | None = None, moving=None) -> DataFrame:
     """Apply ``merge(stored_rows_or_None, batch)`` to the partitions present in the batch.
 
     ``touched`` names the keys that the batch concerns where that is more than the batch has rows for.
 
-    ``part`` is a Column computed from key columns only, so every version of
-    a key lives in one partition. The list of touched partitions is a small
-    driver-side result (one value per partition). Returns the whole table.
+    ``part`` is a Column that gives a row's partition. If it is computed from key columns, every version of
+    a key lives in one partition. Otherwise ``moving`` names the key columns: partitions that hold stored
+    rows of the batch's keys are then merged too, which costs one scan of the stored keys. The list of
+    touched partitions is a small driver-side result (one value per partition). Returns the whole table.
     """
     concerned = batch if touched is None else touched
-    parts = [r[0] for r in concerned.select(part.cast("string")).distinct().collect()]
+    places = concerned.select(part.cast("string"))
+    stored = table.read() if moving else None
+    if stored is not None:
+        keys = concerned.select(*moving).distinct()
+        places = places.union(stored.join(keys, list(moving), "left_semi").select(part.cast("string")))
+    parts = [r[0] for r in places.distinct().collect()]
     if parts:
         table.replace_parts(merge(table.read(parts), batch), part, parts)
     merged = table.read()
     return batch.limit(0) if merged is None else merged
 
 
-def upsert_partitions(table: PartitionedTable, batch: DataFrame, keys, seq: str, part, **kw) -> DataFrame:
+def upsert_partitions(table: PartitionedTable, batch: DataFrame, keys, seq: str, part, moving: bool = False, **kw) -> DataFrame:
     """``upsert`` applied partition by partition (see ``merge_partitions``)."""
     keep = bool(kw.get("skip_empty"))
-    return merge_partitions(table, batch, part, lambda stored, b: upsert(stored, b, keys, seq, keep_times=keep, **kw))
+    return merge_partitions(table, batch, part, lambda stored, b: upsert(stored, b, keys, seq, keep_times=keep, **kw),
+                            moving=keys if moving else None)
 
 
 #: Before a column's name: when its stored value was recorded, for values older than their row.

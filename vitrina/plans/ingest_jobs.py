@@ -79,7 +79,7 @@ def ingest_postings(spark: SparkSession, folder: str, out_dir: str | None = None
     postings = read_postings(spark, folder)
     lines = conform(nx.explode_posting_lines(postings), POSTING_LINES)
     table = PartitionedTable(spark, f"{root}/posting_lines")
-    pulls = postings.select("client_id", "posting_number", "fetched_at")
+    pulls = postings.select("client_id", "posting_number", "in_process_at", "fetched_at")
 
     def merge(stored, batch):
         if stored is None:
@@ -97,7 +97,7 @@ def ingest_postings(spark: SparkSession, folder: str, out_dir: str | None = None
         rows = rows.join(newest, on, "left_semi")
         return conform(nx.latest_per_key(rows, nx.POSTING_KEY, F.struct("fetched_at", "line_no")), POSTING_LINES)
 
-    published = merge_partitions(table, lines, posting_bucket(), merge, touched=pulls)
+    published = merge_partitions(table, lines, posting_day(), merge, touched=pulls, moving=("client_id", "posting_number"))
     postings.agg(F.count(F.lit(1)).alias("received")).crossJoin(
         published.agg(F.count(F.lit(1)).alias("written"),
                       F.count_distinct(F.struct(*nx.POSTING_KEY)).alias("distinct_keys"))
@@ -182,20 +182,20 @@ def enrich_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
     return charges.join(campaigns, ["client_id", "advert_id"], "left")
 
 
-def posting_bucket(buckets: int = 64):
-    """Partition of a posting: a hash bucket of its key, so a key never moves."""
-    return F.pmod(F.xxhash64("client_id", "posting_number"), F.lit(buckets))
+def posting_day():
+    """Partition of a posting: the UTC day of its order, so a daily load rewrites only the days of its orders."""
+    return F.coalesce(utc_day("in_process_at").cast("string"), F.lit("none"))
 
 
 def upsert_overwrite(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Posting headers merged by (tenant, posting): the latest pull wins, present fields overwrite.
 
-    The table is partitioned by a hash bucket of the key; a batch rewrites
-    only the buckets it touches.
+    The table is partitioned by order day; a batch rewrites only the days that
+    its postings have or had.
     """
     table = PartitionedTable(spark, f"{_root(spark, out_dir, 'postings_current')}/postings_current")
     batch = read_postings(spark, folder).drop("products", "financial_data")
-    merged = upsert_partitions(table, batch, ("client_id", "posting_number"), "fetched_at", posting_bucket())
+    merged = upsert_partitions(table, batch, ("client_id", "posting_number"), "fetched_at", posting_day(), moving=True)
     return conform(merged, POSTING_HEADER)
 
 
@@ -225,7 +225,7 @@ def snapshot_daily(spark: SparkSession, folder: str, out_dir: str | None = None)
     (clustered(history, ["snapshot_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(f"{root}/history"))
     current = PartitionedTable(spark, f"{root}/current")
-    upsert_partitions(current, pulls, ("client_id", "posting_number"), "fetched_at", posting_bucket())
+    upsert_partitions(current, pulls, ("client_id", "posting_number"), "fetched_at", posting_day(), moving=True)
     return conform(spark.read.parquet(f"{root}/history"),
                    "snapshot_date date, client_id string, posting_number string, status string, "
                    "in_process_at timestamp, shipment_date timestamp, fetched_at timestamp")

@@ -1,11 +1,10 @@
 """Structured Streaming versions of the incremental loaders.
 
-All three sinks are written from ``foreachBatch`` into a folder per batch id
-with overwrite semantics: when a query restarts and re-runs its last
-uncommitted micro-batch (same id, same input offsets), the rewrite replaces
-the partial output instead of duplicating it. Together with the checkpointed
-source offsets this gives exactly-once tables. The table itself is the union
-of the batch folders, read through a small view function.
+The ledger is append-only: ``foreachBatch`` writes a folder per batch id, and when a query restarts and
+re-runs its last uncommitted micro-batch (same id, same input offsets), the rewrite replaces the partial
+output. Stock history and ad reports are keyed tables: each micro-batch is merged into the months that it
+touches, and merging it again changes nothing. Together with the checkpointed source offsets both give
+exactly-once tables.
 """
 
 from __future__ import annotations
@@ -21,7 +20,8 @@ from vitrina.catalog import read_if_written
 from vitrina.functions.cleaning import identity_digest
 from vitrina.operators.inventory import STOCK_KEY, STOCK_QTY
 from vitrina.operators.nested import AD_KEY
-from vitrina.operators.sinks import clustered
+from vitrina.operators.sinks import PartitionedTable, clustered, merge_partitions
+from vitrina.sources.inbox import move_to_archive, plain_paths, waiting_files
 
 BATCHES = "_batches"
 
@@ -46,6 +46,21 @@ def _run(query_builder, checkpoint: str):
     return q
 
 
+def _files(spark: SparkSession, schema, max_files_per_trigger: int | None):
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader
+
+
+def merge_latest(spark: SparkSession, sink: str, rows: DataFrame, keys, order) -> None:
+    """Merge rows into a keyed table of months; of equal keys the row that is last in ``order`` stays."""
+    def merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+        both = batch if stored is None else stored.select(*batch.columns).unionByName(batch)
+        others = [c for c in batch.columns if c not in keys]
+        return both.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("r")).select(*keys, "r.*").select(*batch.columns)
+
+    merge_partitions(PartitionedTable(spark, sink), rows, F.date_format("date", "yyyy-MM"), merge)
+
+
 # --- ledger -----------------------------------------------------------------
 
 LEDGER_IDENTITY = ("accrual_id", "client_id", "date", "service_group", "accrual_type", "article", "sku", "name",
@@ -74,17 +89,16 @@ def ledger_sync_batch(sink: str, lookback: dt.timedelta, identity=LEDGER_IDENTIT
 
 
 def stream_ledger_sync(spark: SparkSession, source: str, schema: T.StructType, sink: str, checkpoint: str,
-                       lookback_days: int = 7, max_files_per_trigger: int = 1) -> DataFrame:
+                       lookback_days: int = 7, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Append unseen ledger entries from a stream of re-sent pulls.
 
-    Files are taken oldest first, ``max_files_per_trigger`` at a time, so
-    entries arrive in fetch order. Within a micro-batch identical entries
+    Files are taken oldest first, ``max_files_per_trigger`` at a time (None: all
+    that wait), so entries arrive in fetch order; files of one pull belong in one trigger. Within a micro-batch identical entries
     collapse to their earliest fetch; an entry already stored with a first
     fetch inside the lookback is skipped. The state is the sink itself,
     read only for the last ``lookback_days`` (partition-pruned by first day).
     """
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source))
+    stream = _files(spark, schema, max_files_per_trigger).parquet(source)
     builder = stream.writeStream.foreachBatch(ledger_sync_batch(sink, dt.timedelta(days=lookback_days)))
     _run(builder, checkpoint)
     return ledger_view(spark, sink)
@@ -100,25 +114,24 @@ def ledger_view(spark: SparkSession, sink: str) -> DataFrame:
 def stock_history_batch(sink: str, items: DataFrame, warehouses: DataFrame):
     def step(batch: DataFrame, batch_id: int) -> None:
         art = items.select(F.col("id").alias("item_id"), "article")
-        wh = F.broadcast(warehouses.select(F.col("id").alias("warehouse_id"), F.col("name").alias("warehouse")))
+        wh = warehouses.select(F.col("id").alias("warehouse_id"), F.col("name").alias("warehouse"))
         rows = (batch.select(utc_day(F.col("window.start")).alias("date"), *STOCK_KEY, "img.*", "last_change")
                 .join(art, "item_id", "left").join(wh, "warehouse_id", "left"))
-        rows.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
+        merge_latest(batch.sparkSession, sink, rows, ("date", *STOCK_KEY), F.col("last_change"))
     return step
 
 
 def stream_stock_history(spark: SparkSession, source: str, schema: T.StructType, items: DataFrame,
                          warehouses: DataFrame, sink: str, checkpoint: str, watermark: str = "2 days",
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = 1) -> DataFrame:
     """End-of-day own stock kept current over the change log.
 
     Deletes are dropped, then a streaming aggregation keeps, per (UTC day
     window, item, warehouse), the latest image by (changed_at, history_id).
     Update mode emits a day's row whenever it changes; the watermark closes
-    days and bounds the state. Each emission is written to its batch folder
-    and the view keeps the newest emission per key.
+    days and bounds the state. Each emission replaces the day's stored row.
     """
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    stream = (_files(spark, schema, max_files_per_trigger).parquet(source)
               .filter(F.col("op") != "D")
               .withColumn("changed_at", F.col("changed_at").cast("timestamp"))
               .withWatermark("changed_at", watermark))
@@ -131,14 +144,9 @@ def stream_stock_history(spark: SparkSession, source: str, schema: T.StructType,
     return stock_history_view(spark, sink)
 
 
-def stock_history_view(spark: SparkSession, sink: str) -> DataFrame:
-    stored = read_batches(spark, sink)
-    if stored is None:
-        return None
-    cols = ["article", "warehouse", *STOCK_QTY]
-    latest = F.max_by(F.struct(*cols), F.struct("last_change", "batch_id"))
-    return (stored.groupBy("date", *STOCK_KEY).agg(latest.alias("r"))
-            .select("date", *STOCK_KEY, "r.*"))
+def stock_history_view(spark: SparkSession, sink: str) -> DataFrame | None:
+    stored = PartitionedTable(spark, sink).read()
+    return None if stored is None else stored.drop("last_change")
 
 
 # --- ad report inbox --------------------------------------------------------
@@ -149,43 +157,43 @@ INBOX_COLUMNS = ("advert_id bigint, date date, app_type int, nm_id bigint, name
 
 def inbox_batch(sink: str, tenant_pattern: str):
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.withColumn("client_id", F.regexp_extract("file_path", tenant_pattern, 1))
-                .filter(F.col("client_id") != "").drop("file_path").dropna(subset=list(AD_KEY)))
-        order = F.struct("fetched_at", "sum", "views")
-        cols = [c for c in rows.columns if c not in AD_KEY]
-        rows = (rows.groupBy(*AD_KEY).agg(F.max_by(F.struct(*cols), order).alias("r")).select(*AD_KEY, "r.*"))
-        rows.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
+        spark = batch.sparkSession
+        rows = batch.withColumn("client_id", F.regexp_extract("file_path", tenant_pattern, 1)).filter(F.col("client_id") != "")
+        merge_latest(spark, f"{sink}/table", rows.drop("file_path").dropna(subset=list(AD_KEY)), AD_KEY, F.struct("fetched_at", "sum", "views"))
+        rows.select("file_path").distinct().write.mode("overwrite").parquet(f"{sink}/_files/batch_id={batch_id}")
     return step
 
 
-def stream_inbox_upsert(spark: SparkSession, inbox_glob: str, sink: str, checkpoint: str, archive: str,
+def archive_loaded(spark: SparkSession, inbox: str, pattern: str, sink: str, archive: str) -> int:
+    """Move files of finished batches from the inbox to the archive; harmless to repeat."""
+    loaded = read_if_written(spark, f"{sink}/_files")
+    waiting = waiting_files(spark, inbox, pattern)
+    if loaded is None or not waiting:
+        return 0
+    done = set(plain_paths(spark, (r["file_path"] for r in loaded.select("file_path").distinct().toLocalIterator())))
+    return move_to_archive(spark, [f for f in waiting if f in done], inbox, archive)
+
+
+def stream_inbox_upsert(spark: SparkSession, inbox: str, sink: str, checkpoint: str, archive: str, pattern: str = "*/*.csv",
                         tenant_pattern: str = r"_(\d+)/[^/]*$", max_files_per_trigger: int | None = None,
-                        csv_options: dict | None = None) -> DataFrame:
+                        csv_options: dict | None = None) -> DataFrame | None:
     """Pick up new ad report CSV files from per-tenant inbox folders and upsert them.
 
-    The tenant is the numeric suffix of the file's folder; files elsewhere
-    are skipped, and so are rows without a full key. Processed files are moved to ``archive`` by the source
-    (``cleanSource=archive``). The keyed table is the union of batch folders
-    reduced to the latest pull per key.
+    The tenant is the numeric suffix of the file's folder; files elsewhere stay where they are and yield
+    nothing, and rows without a full key are skipped. Once all waiting files are merged into the keyed table and
+    their batches are committed, they move to ``archive``. If a run fails before that, the next one moves them
+    without reading them again. Of equal keys the latest pull wins.
     """
-    reader = (spark.readStream.schema(INBOX_COLUMNS).option("header", True)
-              .option("cleanSource", "archive").option("sourceArchiveDir", archive))
+    reader = _files(spark, INBOX_COLUMNS, max_files_per_trigger).option("header", True)
     for key, value in (csv_options or {}).items():
         reader = reader.option(key, value)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.csv(inbox_glob)
+    stream = reader.csv(f"{inbox}/{pattern}")
     stream = stream.select(*[c.split(" ")[0] for c in INBOX_COLUMNS.split(", ")],
                            F.col("_metadata.file_path").alias("file_path"))
-    builder = stream.writeStream.foreachBatch(inbox_batch(sink, tenant_pattern))
-    _run(builder, checkpoint)
+    _run(stream.writeStream.foreachBatch(inbox_batch(sink, tenant_pattern)), checkpoint)
+    archive_loaded(spark, inbox, pattern, sink, archive)
     return inbox_view(spark, sink)
 
 
-def inbox_view(spark: SparkSession, sink: str) -> DataFrame:
-    stored = read_batches(spark, sink)
-    if stored is None:
-        return None
-    cols = [c for c in stored.columns if c not in AD_KEY and c != "batch_id"]
-    latest = F.max_by(F.struct(*cols), F.struct("fetched_at", "sum", "views"))
-    return stored.groupBy(*AD_KEY).agg(latest.alias("r")).select(*AD_KEY, "r.*")
+def inbox_view(spark: SparkSession, sink: str) -> DataFrame | None:
+    return PartitionedTable(spark, f"{sink}/table").read()
