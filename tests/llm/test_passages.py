@@ -39,7 +39,7 @@ def test_repeats_are_cut_as_by_hand(spark):
 def test_windows_with_half_equal_digests_stay(spark):
     start = " ".join(f"word{i}" for i in range(19))
     # Endings made up for the test, so that the upper 32 bits of both windows' digests are equal.
-    texts = [f"{start} end30669", f"{start} end45769"]
+    texts = [f"{start} end30546", f"{start} end175375"]
     first, second = (int(Words(t).digests(20)[0]) for t in texts)
     assert first >> 32 == second >> 32 and first != second
     rows = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
@@ -74,3 +74,21 @@ def test_odd_rows_stay(odd_docs, no_docs):
     texts = {r.doc_id: r.text for r in rows}
     assert texts[4] == "" and texts[1] is None and texts[5] == " \n\t " and texts[None] == texts[3]
     assert without_repeats(no_docs).collect() == []
+
+
+def test_long_words_made_of_the_same_parts_differ(spark):
+    """Two words of 2048 letters whose letters, weighted by their places, add up to the same number modulo 2^64."""
+    signs = [bin(i).count("1") % 2 for i in range(2048)]
+    one, other = ("".join("ab"[s ^ flip] for s in signs) for flip in (0, 1))
+    rest = " ".join(f"word{i}" for i in range(19))
+    frame = spark.createDataFrame([(1, f"{one} {rest}"), (2, f"{other} {rest}"), (3, f"{one} {rest}")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in without_repeats(frame).collect()} == {1: 0, 2: 0, 3: 20}
+    # The same pattern made of two words, within one window.
+    draws = [" ".join("xy"[s ^ flip] for s in signs[:16]) + " a b c d" for flip in (0, 1)]
+    assert len({int(Words(t).digests(20)[0]) for t in draws}) == 2
+
+
+def test_very_long_text(spark):
+    text = " ".join(f"w{i}" for i in range(1_000_000))
+    frame = spark.createDataFrame([(1, text), (2, text[-300:])], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in without_repeats(frame).collect()} == {1: 0, 2: len(text[-300:].split()) - (text[-301] != " ")}

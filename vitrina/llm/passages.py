@@ -13,14 +13,14 @@ hash. Equal windows have equal marked phrases, so a passage can only recur where
 4. Each document drops the words that its repeated windows cover.
 
 No step gathers the places of a passage: they meet as minimums, so a passage in a third of all
-documents is no special case. Phrases, runs and windows have digests of 64 bits, and windows are only
-compared with those of the same marked phrase.
+documents is no special case. Phrases, runs and windows are compared by digests of 64 bits, made from
+digests of their words.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -28,13 +28,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm.frames import documents, stored
+from vitrina.llm.frames import documents, scratch, stored
 from vitrina.llm.words import Words
 
 WINDOW = 20
 PHRASE = 5
 #: Bytes of text that share an automaton.
 SHARD_BYTES = 2 << 20
+#: Tasks among which the runs of one phrase are dealt.
+SALTS = 16
 PLACE_BITS = np.uint64(28)
 
 
@@ -100,7 +102,8 @@ class _Shard:
             marked = marked[np.concatenate([[0], np.nonzero(np.diff(marked))[0] + 1])]
             own = phrases[marked].view(np.int64)
             known = marked[recurring[np.minimum(np.searchsorted(recurring, own), len(recurring) - 1)] == own]
-            for a, b in zip(words.edges[known].tolist(), words.edges[known + PHRASE].tolist()):
+            edges = words.edges()
+            for a, b in zip(edges[known].tolist(), edges[known + PHRASE].tolist()):
                 automaton.add_word(" " + words.joined[a:b].decode("latin-1"))
         return automaton
 
@@ -114,14 +117,15 @@ class _Shard:
             found = [end - length + 1 for end, length in automaton.iter(" " + words.joined.decode("latin-1"))]
             if not found:
                 continue
-            located = np.zeros(len(words.edges), bool)
-            located[np.searchsorted(words.edges, found)] = True
+            edges = words.edges()
+            located = np.zeros(len(edges), bool)
+            located[np.searchsorted(edges, found)] = True
             firsts = np.concatenate([[0], np.nonzero(np.diff(marked))[0] + 1])
             sizes = np.diff(firsts, append=len(marked))
             known = located[marked[firsts]]
             windows = words.digests(WINDOW)[np.repeat(known, sizes)]
             firsts, sizes = firsts[known], sizes[known]
-            whole = words.between(words.edges[firsts], words.edges[firsts + sizes + WINDOW - 1])
+            whole = words.between(firsts, firsts + sizes + WINDOW - 1)
             yield key, firsts, sizes, whole, phrases[marked[firsts]], windows
 
 
@@ -176,27 +180,34 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                  .mapInArrow(_recurring, "shard int, phrase long"))
     inputs = recurring.unionByName(dealt, allowMissingColumns=True).select("shard", "phrase", "key", "text")
     from pyspark.sql.pandas.types import to_arrow_type
-    runs = stored(
-        inputs.repartition("shard").sortWithinPartitions("shard", F.col("phrase").isNull())
-        .mapInArrow(_locate(to_arrow_type(kind)),
-                    f"key {kind.simpleString()}, start int, whole long, phrase long, windows array<long>"), "passages")
+    found = (inputs.repartition("shard").sortWithinPartitions("shard", F.col("phrase").isNull())
+             .mapInArrow(_locate(to_arrow_type(kind)),
+                         f"key {kind.simpleString()}, start int, whole long, phrase long, windows array<long>"))
+    with scratch(spark, "passages") as keep:
+        return stored(_repeated(keep(found), keep).withColumnRenamed("key", key), "passages")
 
+
+def _repeated(runs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Key, start and size of the runs that repeat as a whole, and of single windows of the others."""
     here = F.struct("key", "start")
     # Runs with the same digest have the same words, so any one's phrase and windows stand for all.
-    different = stored(runs.groupBy("whole").agg(
-        F.min(here).alias("first"), F.first("phrase").alias("phrase"), F.first("windows").alias("windows")), "passages")
+    different = keep(runs.groupBy("whole").agg(
+        F.min(here).alias("first"), F.first("phrase").alias("phrase"), F.first("windows").alias("windows")))
     again = (runs.select("key", "start", "whole", F.size("windows").alias("n"))
              .join(different.select("whole", "first"), "whole").where(here != F.col("first"))
              .select("key", "start", (F.col("n") + WINDOW - 1).alias("size")))
 
-    shared = different.groupBy("phrase").count().where("count > 1")
-    windows = (different.join(shared, "phrase", "left_semi")
-               .select("phrase", "first.key", "first.start", F.posexplode("windows").alias("shift", "window"))
-               .select("phrase", "window", "key", (F.col("start") + F.col("shift")).alias("start")))
-    earliest = windows.groupBy("phrase", "window").agg(F.min(here).alias("first"))
-    partly = (windows.join(earliest, ["phrase", "window"]).where(here != F.col("first"))
+    # A phrase may stand in very many different runs, so each meets its runs in several tasks.
+    salt = F.pmod("whole", F.lit(SALTS)).cast("int")
+    shared = (different.groupBy("phrase").count().where("count > 1")
+              .select("phrase", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    windows = (different.withColumn("salt", salt).join(shared, ["phrase", "salt"], "left_semi")
+               .select("first.key", "first.start", F.posexplode("windows").alias("shift", "window"))
+               .select("window", "key", (F.col("start") + F.col("shift")).alias("start")))
+    earliest = windows.groupBy("window").agg(F.min(here).alias("first"))
+    partly = (windows.join(earliest, "window").where(here != F.col("first"))
               .select("key", "start", F.lit(WINDOW).alias("size")))
-    return again.union(partly).withColumnRenamed("key", key)
+    return again.union(partly)
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

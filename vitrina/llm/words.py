@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 
 BASE = 0x9E3779B97F4A7C15
 BLOCK = 1 << 16
 
 
 class _Powers:
-    """Powers of an odd number and of its inverse modulo 2^64, as many as the longest text has bytes."""
+    """Powers of an odd number and of its inverse modulo 2^64, as many as the longest text has words."""
 
     def __init__(self):
         self.up = self.down = np.ones(1, np.uint64)
@@ -26,20 +27,29 @@ _powers = _Powers()
 
 
 class Words:
-    """The words of a text and digests of any words in a row, each in constant time."""
+    """The words of a text and digests of any words in a row, each in constant time.
+
+    Every word has a digest of its own, and those of a run are added up with a factor for their place. Such
+    sums tell any two runs of up to some hundred words apart, also if the same few words repeat in them.
+    """
 
     def __init__(self, text: str | None):
         self.words = (text or "").encode().split()
         self.joined = b" ".join([*self.words, b""])
-        letters = np.frombuffer(self.joined, np.uint8)
-        up, self.down = _powers.upto(len(letters))
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((letters + np.uint64(1)) * up[:len(letters)])])
-        self.edges = np.concatenate([[0], np.nonzero(letters == 32)[0] + 1])
+        up, self.down = _powers.upto(len(self.words))
+        own = np.fromiter(map(xxhash.xxh3_64_intdigest, self.words), np.uint64, len(self.words))
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own * up[:len(own)])])
+
+    def edges(self) -> np.ndarray:
+        """Where each word begins in ``joined``, and where it ends."""
+        return np.concatenate([[0], np.nonzero(np.frombuffer(self.joined, np.uint8) == 32)[0] + 1])
 
     def digests(self, size: int) -> np.ndarray:
         """Digests of all ``size`` words in a row."""
-        return self.between(self.edges[:-size], self.edges[size:])
+        starts = np.arange(max(0, len(self.words) - size + 1))
+        return self.between(starts, starts + size)
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Digests of the words from each start up to its end."""
         digest = (self.sums[ends] - self.sums[starts]) * self.down[starts]
         return (digest ^ (digest >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
