@@ -39,7 +39,7 @@ def test_repeats_are_cut_as_by_hand(spark):
 def test_windows_with_half_equal_digests_stay(spark):
     start = " ".join(f"word{i}" for i in range(19))
     # Endings made up for the test, so that the upper 32 bits of both windows' digests are equal.
-    texts = [f"{start} end30546", f"{start} end175375"]
+    texts = [f"{start} end124163", f"{start} end126433"]
     first, second = (int(Words(t).digests(20)[0]) for t in texts)
     assert first >> 32 == second >> 32 and first != second
     rows = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
