@@ -55,13 +55,11 @@ def select_ingest_window(ledger: DataFrame, accounts: DataFrame, as_of, *, lookb
     A row's date is taken as midnight UTC and must lie in [as_of - lookback,
     as_of). Accounts with status 'new' use the longer first-load lookback;
     'stop' skips an account on the listed channels. An explicit inclusive
-    date range replaces the lookback for every tenant. The account list is a
-    small fixed table and is broadcast.
+    date range replaces the lookback for every tenant.
     """
     end = as_timestamp(as_of)
     status = F.col("_status")
-    active = F.broadcast(accounts.select(
-        F.col("client_id"), F.col("status").alias("_status"), F.col("channel").alias("_channel")))
+    active = accounts.select("client_id", F.col("status").alias("_status"), F.col("channel").alias("_channel"))
     if date_range is None:  # The longest lookback holds for every tenant, and this filter reaches the scan.
         longest = end - dt.timedelta(hours=max(lookback_hours, new_lookback_hours))
         ledger = ledger.filter(F.col("date").between(F.lit(longest.date()), F.lit(end.date())))
@@ -95,7 +93,7 @@ def fill_fallbacks(df: DataFrame) -> DataFrame:
 
 def other_deductions(entries: DataFrame, accounts: DataFrame, types=DEDUCTION_TYPES) -> DataFrame:
     """Sign-flipped daily sums per (date, shop, accrual type), to 2 places."""
-    shops = F.broadcast(accounts.select("client_id", F.col("name").alias("shop")))
+    shops = accounts.select("client_id", F.col("name").alias("shop"))
     return (entries.filter(F.col("accrual_type").isin(*types))
             .join(shops, "client_id", "left")
             .groupBy("date", "shop", "accrual_type")
@@ -106,7 +104,7 @@ def other_deductions(entries: DataFrame, accounts: DataFrame, types=DEDUCTION_TY
 
 def ledger_fee_breakdown(entries: DataFrame, accounts: DataFrame, sales_group: str = SALES_GROUP) -> DataFrame:
     """Monthly charges per tenant and service group, relative to that month's sales."""
-    shops = F.broadcast(accounts.select("client_id", F.col("name").alias("shop")))
+    shops = accounts.select("client_id", F.col("name").alias("shop"))
     monthly = (entries.withColumn("month", F.trunc("date", "month"))
                .groupBy("client_id", "month", "service_group")
                .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("entries")))

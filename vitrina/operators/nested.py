@@ -168,7 +168,8 @@ def strike_price_floor(postings: DataFrame, floor: float = 0.1) -> DataFrame:
 
 
 def snake_case(name: str) -> str:
-    return re.sub(r"(?<!^)(?=[A-Z])", "_", name).lower()
+    """shopSku and nmID give shop_sku and nm_id; names in capitals are only lower-cased."""
+    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
 
 
 def flatten_nested(df: DataFrame, skip=(), first_only: bool = False) -> DataFrame:

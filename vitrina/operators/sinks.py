@@ -86,6 +86,13 @@ class VersionedTable:
         row = [(version, dt.datetime.now(dt.timezone.utc), time.time_ns())]
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
 
+    def discard(self, version: str) -> None:
+        """Remove a version that was staged here and won't be published."""
+        if version == self.current_version():
+            raise ValueError(f"{version} is published")
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.version_path(version))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     def replace(self, df: DataFrame, partition_by=None, buckets: int = 1) -> DataFrame:
         """Stage and publish ``df``; returns the published table read back."""
         version = self.stage(df, partition_by, buckets)

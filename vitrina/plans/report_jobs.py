@@ -125,8 +125,8 @@ def guarded_fact_refresh(spark: SparkSession, folder: str, as_of=AS_OF, days: in
 
     The window's deduplicated facts are staged once (a written version, which
     also cuts the lineage), the guard reads the staged copy, and the version
-    is published only when all verdicts pass. On failure the previous
-    published version stays current.
+    is published only when all verdicts pass. On failure it is removed, and the
+    previous published version stays current.
     """
     min_rows = quality.MIN_ROWS if min_rows is None else min_rows
     raw = Tables(spark, folder).channel_facts
@@ -141,6 +141,8 @@ def guarded_fact_refresh(spark: SparkSession, folder: str, as_of=AS_OF, days: in
     rows = verdict.collect()
     if rows and all(r["passed"] for r in rows):
         table.publish(version)
+    else:
+        table.discard(version)
     return spark.createDataFrame(rows, verdict.schema)
 
 
@@ -177,7 +179,9 @@ EXPORT_VIEWS = {
     "plans": (("week_key", "channel", "line"), {
         "week_key": "Неделя", "channel": "Маркетплейс", "line": "Направление", "plan_revenue": "План выручки",
         "plan_margin": "План маржи"}),
-    "catalogue": (("sku",), {"sku": "SKU", "name": "Наименование", "line": "Направление"}),
+    "catalogue": (("sku",), {
+        "sku": "SKU", "name": "Наименование", "line": "Направление", "wb_article": "Артикул WB", "ozon_article": "Артикул Ozon",
+        "yandex_sku": "SKU Яндекс", "wb_id": "ID WB", "ozon_id": "ID Ozon"}),
     "kpi_by_day": (("date",), {"date": "Дата", "revenue": "Выручка без НДС", "ad_spend": "Продвижение"}),
     "expenses_by_day": (("date", "channel"), {
         "date": "Дата", "channel": "Маркетплейс", "commission": "Комиссия", "logistics_fwd": "Логистика",
@@ -185,7 +189,8 @@ EXPORT_VIEWS = {
 }
 
 
-def _export_frame(mart: DataFrame, view: str) -> DataFrame:
+def export_view(mart: DataFrame, catalogue: DataFrame, view: str) -> DataFrame:
+    """The rows of one report view, from the sales mart or, for the catalogue view, the catalogue itself."""
     d = F.col("date")
     if view == "sales_by_day":
         return (mart.filter(F.col("channel").isNotNull()).groupBy("date", "channel", "line")
@@ -196,8 +201,7 @@ def _export_frame(mart: DataFrame, view: str) -> DataFrame:
         return mart.filter(F.col("plan_revenue").isNotNull()).select(
             "week_key", "channel", "line", "plan_revenue", "plan_margin").distinct()
     if view == "catalogue":
-        return mart.filter(F.col("catalog_sku").isNotNull()).select(
-            F.col("catalog_sku").alias("sku"), "name", "line").distinct()
+        return catalogue.select(*EXPORT_VIEWS[view][1])
     if view == "kpi_by_day":
         return mart.groupBy(d).agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
                                    F.coalesce(F.sum("ad_spend"), F.lit(0)).alias("ad_spend"))
@@ -225,7 +229,7 @@ def export_mart_files(spark: SparkSession, folder: str, as_of=AS_OF, out_dir: st
     mart = VersionedTable(spark, f"{root}/_mart").replace(stock_jobs.sales_mart_frame(spark, folder, as_of))
     out = None
     for view, (order, labels) in EXPORT_VIEWS.items():
-        df = _export_frame(mart, view)
+        df = export_view(mart, Tables(spark, folder).sku_catalog, view)
         types = dict(df.dtypes)
         df = df.orderBy(*order).select(*[_as_text(c, types[c]).alias(label) for c, label in labels.items()])
         path = f"{root}/{view}"

@@ -114,7 +114,7 @@ def transit_receivables_frame(spark: SparkSession, folder: str, as_of=AS_OF, day
     t = Tables(spark, folder)
     end = as_date(as_of)
     start = end - dt.timedelta(days=days)
-    own = F.broadcast(t.warehouses.select(F.col("name").alias("warehouse"), F.lit(True).alias("own")))
+    own = t.warehouses.select(F.col("name").alias("warehouse"), F.lit(True).alias("own"))
     ship = F.try_to_date(F.col("ship_date"), "dd.MM.yyyy")
     moves = (t.transfers.filter(F.col("article").isNotNull())
              .withColumn("ship_day", ship).filter(F.col("ship_day").between(F.lit(start), F.lit(end)))

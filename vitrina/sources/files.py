@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from vitrina.functions.cleaning import PLAIN_DECIMAL
 from vitrina.sources.archives import archive_members, member_texts
-from vitrina.sources.reports import report_records
+from vitrina.sources.reports import column_names, report_records, report_texts
 
 # Fields of a wrapping object that may hold the rows, in the order tried.
 ENVELOPE_KEYS = ("data", "rows", "items", "result", "statistics")
@@ -63,40 +63,15 @@ def scan_json_envelope(spark: SparkSession, paths, schema: T.StructType, rows_pa
     return files.select(F.explode(rows).alias("r")).select("r.*")
 
 
-def report_layouts(spark: SparkSession, paths, candidates=(";", ",")) -> list[tuple[str, str, list[str]]]:
-    """(separator, header line, file paths) of each layout among the files.
-
-    The separator is the candidate that stands most often in the header line. Only paths and header
-    lines come back to the driver.
-    """
-    head = F.rtrim(F.regexp_replace(F.substring_index("value", "\n", 1), f"^{BOM}", ""), F.lit("\r"))
-    files = _whole_files(spark, paths).select("path", head.alias("head"))
-    counts = [F.size(F.split("head", "\\" + c if c in ".|^$" else c)) - 1 for c in candidates]
-    best = F.lit(candidates[-1])
-    for c, n in zip(candidates[:-1], counts[:-1]):
-        best = F.when(n >= F.greatest(*counts), F.lit(c)).otherwise(best)
-    found = files.groupBy(best.alias("sep"), "head").agg(F.collect_list("path").alias("files"))
-    return [(r["sep"], r["head"], r["files"]) for r in found.orderBy("sep", "head").collect()]
-
-
 def scan_report_csv(spark: SparkSession, paths, columns=None) -> DataFrame:
     """Header CSV reports, comma or semicolon per file, every value as text.
 
-    Columns go by name, so files may order them differently. A byte-order mark never reaches a column
-    name; an empty field reads as null. Files with the same header line are one CSV scan.
+    Columns go by name, so files may order them differently; all files are one scan. A byte-order mark never
+    reaches a column name; an empty field reads as null. Without ``columns`` all names among the files are taken.
     """
-    out = None
-    for sep, _, group in report_layouts(spark, paths):
-        df = (spark.read.option("header", True).option("sep", sep).option("encoding", "UTF-8")
-              .option("multiLine", True).option("escape", '"').option("inferSchema", False).csv(group))
-        df = df.toDF(*[c.lstrip(BOM).strip() for c in df.columns])
-        if columns:
-            df = df.select(*[F.col(f"`{c}`").cast("string") if c in df.columns else F.lit(None).cast("string").alias(c)
-                             for c in columns])
-        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    if out is None:
-        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in (columns or [])]))
-    return out
+    texts = report_texts(spark, paths)
+    record = F.col("record")
+    return report_records(texts, multiline=True).select(*[record[c].alias(c) for c in columns or column_names(texts)])
 
 
 def _is_numeric(cell):
