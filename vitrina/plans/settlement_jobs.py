@@ -10,6 +10,7 @@ from vitrina.functions.schema import conform
 from vitrina.operators import settlements as st
 from vitrina.operators.nested import with_failed_keys
 from vitrina.operators.sinks import PartitionedTable, merge_partitions
+from vitrina.plans.stock_jobs import unit_cost_frame
 from vitrina.session import new_run_folder
 
 REPORT_LINES = (
@@ -65,10 +66,34 @@ def ingest_finance_reports(spark: SparkSession, folder: str, out_dir: str | None
     return _with_fetch_time(published)
 
 
+def report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per line of the WB finance report, in the state of its newest delivery."""
+    return st.merge_finance_lines(st.finance_versions(read_table(spark, folder, "finance_rows")).dropna(subset=list(st.REPORT_KEY)))
+
+
 def payout_by_report(spark: SparkSession, folder: str) -> DataFrame:
     """What WB pays out per weekly finance report; a line delivered in both versions counts once."""
-    lines = st.finance_versions(read_table(spark, folder, "finance_rows")).dropna(subset=list(st.REPORT_KEY))
-    return conform(st.payout_by_report(st.merge_finance_lines(lines)),
+    return conform(st.payout_by_report(report_lines(spark, folder)),
                    "client_id string, realizationreport_id bigint, first_day date, last_day date, units bigint, "
                    "sales decimal(28,2), returns decimal(28,2), delivery decimal(28,2), penalty decimal(28,2), "
                    "storage decimal(28,2), acceptance decimal(28,2), payout decimal(28,2)")
+
+
+def product_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each WB product earned per weekly finance report after charges and its own cost."""
+    profit = st.product_profit(report_lines(spark, folder), read_table(spark, folder, "sku_catalog"), unit_cost_frame(spark, folder))
+    return conform(profit, "client_id string, realizationreport_id bigint, nm_id bigint, sku string, units bigint, sales decimal(28,2), "
+                           "charges decimal(28,2), shared double, cost double, profit double")
+
+
+def shop_income(spark: SparkSession, folder: str) -> DataFrame:
+    """What each shop received per month from all marketplaces."""
+    income = st.shop_income(report_lines(spark, folder), *[read_table(spark, folder, t) for t in ("ledger_entries", "market_orders", "accounts")])
+    return conform(income, "shop string, month date, wb decimal(28,2), ozon decimal(28,2), yandex decimal(28,2), total decimal(28,2)")
+
+
+def returns_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products Yandex buyers send back, how often and why, what was refunded and lost."""
+    found = st.returns_by_product(read_table(spark, folder, "market_orders"), read_table(spark, folder, "sku_catalog"))
+    return conform(found, "sku string, ordered_units bigint, returned_units bigint, return_pct double, lost_units bigint, "
+                          "refunded decimal(28,2), top_reason string")
