@@ -56,3 +56,19 @@ def test_documents_are_cut_and_packed(spark, odd_docs, no_docs, vocabulary):
             end += length
         assert end <= 1024
     assert pack_documents(no_docs, vocabulary).collect() == []
+
+
+def test_sequences_decode_to_the_documents(spark, odd_docs, no_docs, vocabulary):
+    from tokenizers import Tokenizer
+    from vitrina.llm.packing import training_sequences
+    tokenizer = Tokenizer.from_file(vocabulary)
+    long = " ".join(f"word{i}" for i in range(2000))
+    docs = odd_docs.where("doc_id is not null").select("doc_id", "text").union(spark.createDataFrame([(50, long)], "doc_id long, text string"))
+    pieces = training_sequences(docs, vocabulary).collect()
+    texts = {}
+    for row in sorted(pieces, key=lambda r: (r.doc_id, r.sequence_id if r.doc_id == 4 else 0, r.offset if r.doc_id == 4 else 0, r.start)):
+        assert len(row.ids) == row.length
+        texts.setdefault(row.doc_id, []).extend(row.ids)
+    assert tokenizer.decode(texts[50][:-1], skip_special_tokens=False) == long and texts[50][-1] == 2
+    assert texts[1] == texts[2] == [2] and texts[4] == texts[3] * 2
+    assert training_sequences(no_docs, vocabulary).collect() == []

@@ -160,17 +160,17 @@ def pack(pieces: DataFrame, spread: list[str], capacity: int = CAPACITY) -> Data
 
 
 def token_pieces(rows: DataFrame, key: str, text: str, vocabulary: str, capacity: int = CAPACITY,
-                 end_id: int = END_ID) -> DataFrame:
+                 end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
     """Tokenise texts, end each with ``end_id`` and cut those longer than a sequence.
 
-    Columns: the key, piece, start, length and ids_crc32. Of a cut text only the first piece may be
+    Columns: the key, piece, start, length, ids_crc32 and, if wanted, the token ids. Of a cut text only the first piece may be
     shorter than a sequence. Null texts count as empty and give one piece that holds the end alone.
     Other columns are left out; repeated rows give their pieces again.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ending = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            row, piece, start, length, crc = [], [], [], [], []
+            row, piece, start, length, crc, tokens = [], [], [], [], [], []
             for i, value in enumerate(batch.column(1)):
                 ids = codec(vocabulary).encode(value.as_py()).tobytes() + ending
                 total = len(ids) // 4
@@ -181,14 +181,16 @@ def token_pieces(rows: DataFrame, key: str, text: str, vocabulary: str, capacity
                     start.append(a)
                     length.append(b - a)
                     crc.append(zlib.crc32(ids[4 * a:4 * b]))
+                    if with_ids:
+                        tokens.append(np.frombuffer(ids, "<i4", b - a, 4 * a))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row, pa.int32())), pa.array(piece, pa.int32()),
-                 *(pa.array(x, pa.int64()) for x in (start, length, crc))],
-                names=[key, "piece", "start", "length", "ids_crc32"])
+                 *(pa.array(x, pa.int64()) for x in (start, length, crc)), *([pa.array(tokens, pa.list_(pa.int32()))] if with_ids else [])],
+                names=[key, "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])])
 
     kind = rows.schema[key].dataType.simpleString()
     return rows.select(key, text).mapInArrow(
-        cut, f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long")
+        cut, f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long{', ids array<int>' if with_ids else ''}")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -197,6 +199,17 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return pack(pieces, ["doc_id", "piece", "start"])
 
 
+def training_sequences(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """What ``pack_documents`` returns, with the token ids of each piece.
+
+    A sequence is the ids of its pieces in the order of their offsets.
+    """
+    pieces = token_pieces(docs, "doc_id", "text", vocabulary or default_vocabulary(), with_ids=True)
+    pieces = stored(pieces.withColumn("row_no", F.monotonically_increasing_id()), "packing")
+    placed = pack(pieces.drop("ids"), ["doc_id", "piece", "start"])
+    return placed.join(pieces.select("row_no", "ids"), "row_no").drop("row_no")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 1024 tokens.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm.frames import documents, stored
+from vitrina.llm.frames import documents, free_name, stored
 from vitrina.llm.text_stats import COUNTS, counts_of
 
 SLOTS = 1 << 16
@@ -164,6 +164,17 @@ def score_slots(slots: Column | str, model: LinearScorer) -> Column:
     return chance(slots)
 
 
+def accepted(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.5) -> DataFrame:
+    """Documents that score ``least`` or more by a model learned from all of them.
+
+    Their features are worked out once and stored beside them. Columns and repeated rows stay.
+    """
+    extra = free_name(docs, "features")
+    seen = stored(docs.withColumn(extra, _features(text)), "quality")
+    model = learn_from(seen.select(F.col(key).alias("key"), f"{extra}.votes", f"{extra}.slots"))
+    return seen.where(score_slots(f"{extra}.slots", model) >= least).drop(extra)
+
+
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents by a model learned from heuristics alone: doc_id, score, kept.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from vitrina.llm.frames import stored
 
 #: Different conversations in a container that doesn't burst.
-CONTAINER = 1000
+CONTAINER = 250
 #: Bytes of a turn id: a digest of role and text, then the number of characters of the text.
 WIDTH, DIGEST = 20, 16
 #: Conversation ids that are joined into one piece of text before they are digested.
