@@ -2,7 +2,7 @@
 
 Five stages, each on what the one before it kept: reject junk by learned rules, reject what a weakly
 supervised classifier finds bad, keep one of each group of near-duplicates, cut repeated passages,
-and pack the tokenised rest into sequences of 1024 tokens.
+and pack the tokenised rest into sequences of 1024 tokens. The result has the token ids of every piece.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return docs.where(quality_classifier.score(docs["text"], quality_classifier.learn(docs)) >= 0.5)
+    return quality_classifier.accepted(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack_documents(docs)
+    return packing.training_sequences(docs)
 
 
 STAGES = [
