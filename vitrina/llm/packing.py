@@ -25,6 +25,8 @@ from vitrina.llm.frames import documents, numbered, stored
 CAPACITY = 1024
 #: Tokens that may stay free in a sequence whose gap can't be closed exactly, before best fit takes over.
 ROOM = 32
+#: Tokens after which a task passes its pieces on.
+TOKENS_AT_ONCE = 1 << 18
 #: The id that ends a document.
 END_ID = 2
 
@@ -159,6 +161,28 @@ def pack(pieces: DataFrame, spread: list[str], capacity: int = CAPACITY) -> Data
         (F.col("start_offset") + (nth % F.col("each")) * ranked["length"]).alias("offset"))
 
 
+class _Pieces:
+    """Pieces of texts, gathered column by column."""
+
+    def __init__(self, keys: pa.Array, key: str, with_ids: bool):
+        self.keys, self.key, self.with_ids = keys, key, with_ids
+        self.row, self.piece, self.start, self.length, self.crc, self.ids = [], [], [], [], [], []
+
+    def add(self, row: int, piece: int, start: int, length: int, ids: bytes) -> None:
+        for column, value in ((self.row, row), (self.piece, piece), (self.start, start), (self.length, length), (self.crc, zlib.crc32(ids))):
+            column.append(value)
+        if self.with_ids:
+            self.ids.append(ids)
+
+    def batch(self) -> pa.RecordBatch:
+        columns = {self.key: self.keys.take(pa.array(self.row, pa.int32())), "piece": pa.array(self.piece, pa.int32()),
+                   "start": pa.array(self.start, pa.int64()), "length": pa.array(self.length, pa.int64()), "ids_crc32": pa.array(self.crc, pa.int64())}
+        if self.with_ids:
+            ends = pa.array(np.cumsum([0, *self.length]), pa.int32())
+            columns["ids"] = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(self.ids), "<i4")))
+        return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+
 def token_pieces(rows: DataFrame, key: str, text: str, vocabulary: str, capacity: int = CAPACITY,
                  end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
     """Tokenise texts, end each with ``end_id`` and cut those longer than a sequence.
@@ -170,23 +194,18 @@ def token_pieces(rows: DataFrame, key: str, text: str, vocabulary: str, capacity
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ending = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            row, piece, start, length, crc, tokens = [], [], [], [], [], []
+            found, held = _Pieces(batch.column(0), key, with_ids), 0
             for i, value in enumerate(batch.column(1)):
                 ids = codec(vocabulary).encode(value.as_py()).tobytes() + ending
                 total = len(ids) // 4
                 edges = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                 for n, (a, b) in enumerate(zip(edges, edges[1:])):
-                    row.append(i)
-                    piece.append(n)
-                    start.append(a)
-                    length.append(b - a)
-                    crc.append(zlib.crc32(ids[4 * a:4 * b]))
-                    if with_ids:
-                        tokens.append(np.frombuffer(ids, "<i4", b - a, 4 * a))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int32())), pa.array(piece, pa.int32()),
-                 *(pa.array(x, pa.int64()) for x in (start, length, crc)), *([pa.array(tokens, pa.list_(pa.int32()))] if with_ids else [])],
-                names=[key, "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])])
+                    found.add(i, n, a, b - a, ids[4 * a:4 * b])
+                held += total
+                if held > TOKENS_AT_ONCE:
+                    yield found.batch()
+                    found, held = _Pieces(batch.column(0), key, with_ids), 0
+            yield found.batch()
 
     kind = rows.schema[key].dataType.simpleString()
     return rows.select(key, text).mapInArrow(
