@@ -87,7 +87,7 @@ def order_settlement(orders: DataFrame) -> DataFrame:
         F.aggregate(items, F.lit(0).cast("long"), lambda n, i: n + F.coalesce(i["count"], F.lit(0))), F.lit(0))
     returned = F.aggregate("returns", F.lit(0).cast("long"), lambda n, r: n + units(r["items"]))
     settled = latest.select(
-        "order_id", "client_id", "status", "created_at", units(F.col("items")).alias("units"),
+        "order_id", "client_id", "status", *(c for c in ("created_at",) if c in orders.columns), units(F.col("items")).alias("units"),
         total(F.col("items"), buyer_price).alias("buyer_total"),
         total(last_of_each(F.col("commissions"), "type"), lambda c: money(c["actual"])).alias("commission"),
         total(last_of_each(F.col("subsidies"), "type", "operationType"), signed).alias("subsidy"),
