@@ -2,8 +2,8 @@
 
 At every level the row draws one number per child from a hash of its key and the child's name,
 scaled by the child's weight, and follows the smallest. A child's share is its weight over the sum
-of its siblings'. Changing weights below one node moves rows into or out of that subtree only. New
-capacity that opens in a region of its own therefore takes rows into itself and moves no others.
+of its siblings'. Changing weights below one node moves rows into or out of that subtree only. Each
+added shard therefore opens a region of its own: it takes rows into itself and moves no others.
 """
 
 from __future__ import annotations
@@ -36,6 +36,15 @@ def even_tree(shards: int) -> list[Shard]:
     return [Shard(i, f"region-{i // in_region}", f"rack-{i // SHARDS_IN_RACK}") for i in range(shards)]
 
 
+def with_added_shards(tree: list[Shard], count: int = 1, weight: float = 1.0) -> list[Shard]:
+    """The tree with more shards, numbered on from its last, each in a new region.
+
+    Adding shards one after another gives the same tree as adding them at once.
+    """
+    first = max((shard.number for shard in tree), default=-1) + 1
+    return tree + [Shard(n, f"added-region-{n}", f"added-rack-{n}", weight) for n in range(first, first + count)]
+
+
 def draw(key: Column, children: dict[str, float]) -> Column:
     """The child that a key falls to, each with a chance in proportion to its weight."""
     def distance(name: str, weight: float) -> Column:
@@ -44,15 +53,21 @@ def draw(key: Column, children: dict[str, float]) -> Column:
         return -F.log(unit) / F.lit(weight)
 
     chances = [F.struct(distance(name, weight).alias("distance"), F.lit(name).alias("name"))
-               for name, weight in sorted(children.items()) if weight > 0]
+               for name, weight in sorted(children.items())]
     return F.array_min(F.array(*chances))["name"]
 
 
 def place(key: Column, tree: list[Shard]) -> Column:
-    """The number of the shard that a key belongs to. Equal keys, null too, share a shard."""
+    """The number of the shard that a key belongs to. Equal keys, null too, share a shard.
+
+    Shards of weight 0 are drained and get nothing, and so do racks and regions without other shards.
+    """
     levels: dict[str, dict[str, dict[str, float]]] = defaultdict(lambda: defaultdict(dict))
     for shard in tree:
-        levels[shard.region][shard.rack][str(shard.number)] = shard.weight
+        if shard.weight > 0:
+            levels[shard.region][shard.rack][str(shard.number)] = shard.weight
+    if not levels:
+        raise ValueError("a tree needs a shard with a weight above 0")
     weight = {region: sum(sum(r.values()) for r in racks.values()) for region, racks in levels.items()}
 
     def descend(chosen: Column, branches: dict[str, Column]) -> Column:
@@ -92,5 +107,6 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataF
     text = F.coalesce("text", F.lit(""))
     rows = documents(spark, folder).select(
         "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"))
-    dealt = shard_rows(rows, "doc_id", even_tree(shards), even_tree(shards + 1))
+    tree = even_tree(shards)
+    dealt = shard_rows(rows, "doc_id", tree, with_added_shards(tree))
     return dealt.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
