@@ -1,4 +1,5 @@
 import random
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
 import pytest
@@ -21,6 +22,22 @@ def test_plan_uses_every_piece_once_in_few_sequences(seed):
     assert sum(p.copies for p in patterns) <= 1.01 * least + 1
 
 
+def best_fit_decreasing(lengths):
+    """Number of sequences if each piece, longest first, goes to the fullest one with room."""
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        at = bisect_left(gaps, length)
+        insort(gaps, (gaps.pop(at) if at < len(gaps) else 1024) - length)
+    return len(gaps)
+
+
+@pytest.mark.parametrize("shortest, longest", [(1, 1024), (250, 700), (1, 300), (340, 345)])
+def test_plan_needs_no_more_sequences_than_best_fit(shortest, longest):
+    draw = random.Random(longest)
+    lengths = [draw.randint(shortest, longest) for _ in range(3000)]
+    assert sum(p.copies for p in plan(Counter(lengths))) <= best_fit_decreasing(lengths)
+
+
 def test_gaps_are_closed_exactly_by_up_to_three_pieces():
     assert sum(p.copies for p in plan({1000: 5, 24: 5, 700: 4, 200: 4, 124: 4, 600: 2, 300: 2, 100: 2, 14: 2, 10: 2})) == 12
     assert plan({}) == []

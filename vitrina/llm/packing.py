@@ -2,9 +2,10 @@
 
 A plan needs only how many pieces there are of each length, so it is made from one small table
 whatever the corpus holds. Sequences are begun with the longest pieces left. The gap behind each is
-looked up among sums of one, two and three available lengths and closed exactly where it can be,
-or almost; the remaining pieces go to the fullest sequence that has room. Pieces are then numbered within
-their length and take the places that the plan has for that length.
+looked up among sums of one, two and three available lengths and closed exactly where it can be. The
+remaining pieces, and a share of each length that was held back so that short ones are among them, go
+to the fullest sequence that has room. Pieces are then numbered within their length and take the places
+that the plan has for that length.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from vitrina.llm.bpe import codec, default_vocabulary
 from vitrina.llm.frames import documents, numbered, stored
 
 CAPACITY = 1024
-#: Tokens that may stay free in a sequence whose gap can't be closed exactly, before best fit takes over.
-ROOM = 32
+#: Shares of each length that may be held back for best fit, and the least number of pieces.
+HELD_BACK = (0, 0.2, 0.5, 0.8, 1)
+LEAST_HELD_BACK = 5
 #: Tokens after which a task passes its pieces on.
 TOKENS_AT_ONCE = 1 << 18
 #: The id that ends a document.
@@ -62,16 +64,10 @@ class _Gaps:
                 return a, total - a
         return None
 
-    def nearest(self, gap: int) -> tuple[int, ...] | None:
-        """The filling that leaves the least room, if that is at most ``ROOM``."""
-        for room in range(min(ROOM, gap) + 1):
-            if room == gap:
-                return ()
-            if filling := self.fill(gap - room):
-                return filling
-        return None
-
     def fill(self, gap: int) -> tuple[int, ...] | None:
+        """Up to three lengths with the sum ``gap``, the fewest that do; none for no gap."""
+        if not gap:
+            return ()
         if self.available[gap]:
             return (gap,)
         if pair := self.pair(gap):
@@ -85,17 +81,26 @@ class _Gaps:
 def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[Pattern]:
     """Patterns that use every piece once, given the number of pieces of each length.
 
-    Lengths lie between 1 and ``capacity``. Each step uses up a length or a kind of gap, so the time
-    and the number of patterns depend on the capacity and hardly on the number of pieces.
+    Lengths lie between 1 and ``capacity``. Of the shares that may be held back, the one with the fewest
+    sequences counts, so there are never more than best fit alone needs.
     """
-    available = Counter({n: c for n, c in counts.items() if c > 0})
-    if any(not 0 < n <= capacity for n in available):
+    pieces = Counter({n: c for n, c in counts.items() if c > 0})
+    if any(not 0 < n <= capacity for n in pieces):
         raise ValueError(f"piece lengths must lie between 1 and {capacity}")
-    gaps, patterns, left = _Gaps(available), [], Counter()
+    plans = (_exact_then_best_fit(pieces, share, capacity) for share in HELD_BACK)
+    return min(plans, key=lambda patterns: sum(p.copies for p in patterns))
+
+
+def _exact_then_best_fit(pieces: Counter, share: float, capacity: int) -> list[Pattern]:
+    """Each step uses up a length or a kind of gap, so the time and the number of patterns depend on the
+    capacity and hardly on the number of pieces."""
+    left = Counter({n: min(c, max(LEAST_HELD_BACK, int(c * share))) for n, c in pieces.items()})
+    available = pieces - left
+    gaps, patterns = _Gaps(available), []
     for longest in range(capacity, 0, -1):
         while available[longest]:
             available[longest] -= 1
-            filling = gaps.nearest(capacity - longest)
+            filling = gaps.fill(capacity - longest)
             available[longest] += 1
             if filling is None:
                 left[longest] += available.pop(longest)
