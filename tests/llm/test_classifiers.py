@@ -29,6 +29,27 @@ def test_machine_learns_what_only_pairs_of_terms_tell():
     assert ((model.score(texts[2000:]) >= 0.5) == np.array(labels[2000:])).mean() > 0.99
 
 
+def test_machine_learns_pairs_whose_terms_tell_nothing_alone():
+    draw = random.Random(6)
+    texts, labels = [], []
+    for _ in range(3000):
+        first, second = draw.random() < 0.5, draw.random() < 0.5
+        texts.append(" ".join([prose(draw)] + ["zork"] * first + ["plovian"] * second))
+        labels.append(int(first == second))
+    model = toxicity.fit([toxicity.term_slots(t) for t in texts[:2000]], np.array(labels[:2000]))
+    assert ((model.score(texts[2000:]) >= 0.5) == np.array(labels[2000:])).mean() > 0.95
+
+
+def test_rare_terms_count_if_their_labels_are_clear():
+    draw = random.Random(7)
+    rare = [i % 500 == 0 for i in range(5000)]
+    texts = [prose(draw) + " zork" * r for r in rare]
+    labels = np.array([int(r or i % 10 == 1) for i, r in enumerate(rare)])
+    model = toxicity.fit([toxicity.term_slots(t) for t in texts], labels)
+    plain, marked = model.score(["the green house", "the green zork house"])
+    assert plain < 0.5 < marked
+
+
 def test_toxicity_with_odd_rows(spark, odd_docs, no_docs):
     draw = random.Random(8)
     rows = [(i, prose(draw) + (" zork" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(500)]

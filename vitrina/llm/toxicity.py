@@ -27,10 +27,15 @@ SLOTS = 1 << 18
 FACTORS = 4
 #: First letters that count as a term of their own.
 STEM = 4
-#: Share of the labelled texts that must hold a term for it to get a weight.
+#: Share of the labelled texts that make a term common, and the texts that any term needs to get a weight.
 COMMON = 1 / 500
-#: Standard deviations by which its labels must differ from those of all texts.
+LEAST_TEXTS = 5
+#: Standard deviations by which the labels of a common term must differ from those of all texts, and
+#: those by which a rare term's labels or a pair's must differ.
 DEVIATIONS = 4
+RARE_DEVIATIONS = 6
+#: Most frequent terms whose pairs are tested.
+PAIRED = 2048
 #: Labelled documents that the model learns from at most.
 SAMPLE = 20_000
 
@@ -73,14 +78,39 @@ def _margins(bias, weights, vectors, slots, ends):
 
 
 def _telling(slots: list[np.ndarray], labels: np.ndarray, share: float) -> np.ndarray:
-    """Terms whose texts have label 1 clearly more or less often than others, and that enough texts hold.
+    """Terms that get weights: those whose texts have label 1 clearly more or less often than others, and
+    those that only tell something beside another term.
 
     The many terms of single texts would let the model learn those texts by heart.
     """
     texts = np.bincount(np.concatenate(slots), minlength=SLOTS)
     marked = np.bincount(np.concatenate([s for s, y in zip(slots, labels) if y]), minlength=SLOTS)
-    spread = np.sqrt(np.maximum(texts, 1) * share * (1 - share))
-    return (texts >= max(3, COMMON * len(slots))) & (np.abs(marked - texts * share) >= DEVIATIONS * spread)
+    off = np.abs(marked - texts * share) / np.sqrt(np.maximum(texts, 1) * share * (1 - share))
+    needed = np.where(texts >= COMMON * len(slots), DEVIATIONS, RARE_DEVIATIONS)
+    telling = (texts >= LEAST_TEXTS) & (off >= needed)
+    frequent = np.argsort(-texts, kind="stable")[:PAIRED]
+    frequent = frequent[texts[frequent] >= LEAST_TEXTS]
+    telling[frequent[_telling_in_pairs(slots, labels, frequent)]] = True
+    return telling
+
+
+def _telling_in_pairs(slots: list[np.ndarray], labels: np.ndarray, terms: np.ndarray, block: int = 1024) -> np.ndarray:
+    """Which terms have a partner such that each clearly changes how often texts with the other have label 1."""
+    column = np.full(SLOTS, -1)
+    column[terms] = np.arange(len(terms))
+    texts, marked = np.zeros((2, len(terms), len(terms)), np.float32)
+    for at in range(0, len(slots), block):
+        has = np.zeros((len(slots[at:at + block]), len(terms)), np.float32)
+        for row, found in zip(has, slots[at:at + block]):
+            known = column[found]
+            row[known[known >= 0]] = 1
+        texts += has.T @ has
+        has = has[labels[at:at + block] == 1]
+        marked += has.T @ has
+    alone = ((marked.diagonal() + 0.5) / (texts.diagonal() + 1))[:, None]
+    clear = np.abs(marked - texts * alone) >= RARE_DEVIATIONS * np.sqrt(texts * alone * (1 - alone))
+    clear &= texts >= max(LEAST_TEXTS, COMMON * len(slots))
+    return (clear & clear.T).any(1)
 
 
 def fit(slots: list[np.ndarray], labels: np.ndarray, steps: int = 500, batch: int = 256, rate: float = 0.1,
