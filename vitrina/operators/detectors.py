@@ -67,6 +67,11 @@ def ranked_at_scale(df: DataFrame, *order) -> DataFrame:
             .drop("_part", "_pos", "_offset"))
 
 
+def ranked_rows(df: DataFrame, top: int | None, *order) -> DataFrame:
+    """The first ``top`` rows in the given order, numbered; all of them, however many, for None."""
+    return ranked_at_scale(df, *order) if top is None else ranked(df, *order).filter(F.col("rank") <= top)
+
+
 def series_daily_revenue(facts: DataFrame) -> DataFrame:
     """Revenue per (channel, line, date); a day of only nulls is 0."""
     return (facts.filter(F.col("channel").isNotNull() & F.col("line").isNotNull())
@@ -152,15 +157,15 @@ def ad_ratio_spikes(facts: DataFrame, pp: float = 10.0, min_history: int = 5) ->
     return ranked(s.select("channel", "line", "ratio", "mean", "diff"), F.abs("diff").desc(), "channel", "line")
 
 
-def low_stock(stock: DataFrame, qty: float = 5) -> DataFrame:
+def low_stock(stock: DataFrame, qty: float = 5, top: int | None = None) -> DataFrame:
     """End-of-day own stock rows on the newest date with available <= qty."""
     rows = with_newest(stock).filter((F.col("date") == F.col("_last")) & (F.col("available") <= F.lit(qty)))
     rows = rows.select("item_id", "warehouse_id", "article", "warehouse", "available", "on_order")
-    return ranked_at_scale(rows, F.col("available").asc_nulls_last(), F.col("article").asc_nulls_last(),
-                  F.col("warehouse").asc_nulls_last(), F.col("item_id").asc_nulls_last())
+    return ranked_rows(rows, top, F.col("available").asc_nulls_last(), F.col("article").asc_nulls_last(),
+                       F.col("warehouse").asc_nulls_last(), F.col("item_id").asc_nulls_last())
 
 
-def low_cover(facts: DataFrame, catalog: DataFrame, days: float = 5) -> DataFrame:
+def low_cover(facts: DataFrame, catalog: DataFrame, days: float = 5, top: int | None = None) -> DataFrame:
     """SKUs whose lowest days of cover on the last day is at most ``days``."""
     agg = (with_newest(facts)
            .filter((F.col("date") == F.col("_last")) & F.col("sku").isNotNull() & F.col("cover_days").isNotNull())
@@ -168,7 +173,7 @@ def low_cover(facts: DataFrame, catalog: DataFrame, days: float = 5) -> DataFram
            .filter(F.col("cover_days") <= days))
     names = catalog.groupBy("sku_upper").agg(F.min("name").alias("name"))
     named = agg.join(names, F.upper(agg["sku"]) == names["sku_upper"], "left")
-    return ranked_at_scale(named.select("sku", "name", "cover_days"), "cover_days", "sku")
+    return ranked_rows(named.select("sku", "name", "cover_days"), top, "cover_days", "sku")
 
 
 def plan_pace(facts: DataFrame, channel_plan: DataFrame, pct: float = 15.0) -> DataFrame:

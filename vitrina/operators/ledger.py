@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.calendar import as_timestamp, date_window, utc_day
 from vitrina.functions.cleaning import identity_digest
+from vitrina.operators.sinks import stored_digests_in
 
 STAMP = "fetched_at"
 
@@ -168,8 +169,8 @@ def load_audit(batch: DataFrame, earlier: DataFrame, key_cols=("accrual_id", "cl
     rows = batch.withColumn("_rejected", rejected)
     counts = rows.groupBy(tenant).agg(F.count(F.lit(1)).alias("received"),
                                       F.count_if("_rejected").alias("rejected"))
-    stored = with_row_hash(distinct_identities(earlier), cols).select("row_hash").distinct() \
-        .withColumn("_seen", F.lit(True))
+    stored = (stored_digests_in(with_row_hash(earlier, cols), batch, cols).distinct()
+              .withColumn("_seen", F.lit(True)))
     accepted = with_row_hash(rows.filter(~F.col("_rejected")).select(*cols).dropDuplicates(), cols)
     ident = (accepted.join(stored, "row_hash", "left")
              .groupBy(tenant).agg(F.count(F.lit(1)).alias("distinct"),

@@ -277,14 +277,23 @@ def append_new_by_hash(ledger: DataFrame | None, batch: DataFrame, identity,
                        stamp_col: str = "fetched_at") -> DataFrame:
     """Rows of ``batch`` whose content is not yet in ``ledger``, ready to append.
 
-    Identical rows within the batch collapse to one. The anti-join runs on a
-    content digest, so the stored ledger is only read for its digest column.
+    Identical rows within the batch collapse to one. Of the stored ledger only the
+    digests are read, and only those that the batch has too take part in the anti-join.
     """
     new = first_loads(batch, identity, stamp_col)
     if ledger is None:
         return new
-    seen = ledger.select("row_hash")
-    return new.join(seen, "row_hash", "left_anti")
+    return new.join(stored_digests_in(ledger, batch, identity), "row_hash", "left_anti")
+
+
+def stored_digests_in(stored: DataFrame, batch: DataFrame, identity) -> DataFrame:
+    """The ``row_hash`` values of a table that also occur in a batch.
+
+    The batch is the side that Spark sends to the table, so the digests of a long history stay where
+    they are as long as a batch's own are small enough to broadcast; beyond that both are shuffled.
+    """
+    arrived = batch.select(identity_digest(identity).alias("row_hash"))
+    return stored.select("row_hash").join(arrived, "row_hash", "left_semi")
 
 
 def snapshot_history(pulls: DataFrame, keys, stamp_col: str = "fetched_at") -> DataFrame:

@@ -33,19 +33,28 @@ def window_facts(spark: SparkSession, folder: str, as_of=AS_OF, days: int | None
     return fx.dedup_facts(raw)
 
 
-def latest_facts(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 1, having: str | None = None) -> DataFrame:
+def latest_facts(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 1, having=()) -> DataFrame:
     """F restricted to the ``days`` days that end on the newest day before as_of.
 
     The newest day comes from the raw rows, of which the subquery reads the date alone (and the
-    column ``having``, if rows without it don't count): removing overlaps never empties a day. The
+    columns ``having``, if rows without them don't count): removing overlaps never empties a day. The
     range reaches the scan, and only rows inside it are deduplicated.
     """
     raw = fx.before(Tables(spark, folder).channel_facts, as_of)
-    counted = raw if having is None else raw.filter(F.col(having).isNotNull())
+    counted = raw.dropna(subset=list(having)) if having else raw
     newest = counted.select(F.max("date")).scalar()
     return fx.dedup_facts(raw.filter(F.col("date") >= F.date_sub(newest, days - 1)))
 
 
+def latest_weeks(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """The newest week with a channel and line, for comparing it with its plan.
+
+    Two weeks of rows: if a later extract leaves the newest days without lines, the newest week that
+    remains is still whole.
+    """
+    return latest_facts(spark, folder, as_of, 14, having=("channel", "line"))
+
+
 def scan_mart_window(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 35) -> DataFrame:
     """Raw fact rows of the N whole days before as_of (as_of's day is incomplete)."""
     return fx.in_window(Tables(spark, folder).channel_facts, as_of, days)
@@ -61,7 +70,7 @@ def revenue_anomalies(spark: SparkSession, folder: str, as_of=AS_OF, lookback: i
 
 def top_movers(spark: SparkSession, folder: str, as_of=AS_OF, k: int = 5) -> DataFrame:
     """SKUs whose revenue moved most from the day before the latest day."""
-    out = detectors.top_movers(latest_facts(spark, folder, as_of, 2, having="sku"), Tables(spark, folder).sku_catalog, k=k)
+    out = detectors.top_movers(latest_facts(spark, folder, as_of, 2, having=("sku",)), Tables(spark, folder).sku_catalog, k=k)
     return conform(out, "sku string, name string, prev_revenue double, last_revenue double, delta double, "
                         "pct double, rank int")
 
@@ -94,7 +103,7 @@ def plan_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_pace(spark: SparkSession, folder: str, as_of=AS_OF, pct: float = 15) -> DataFrame:
     """Series running ahead of or behind the pro-rated weekly plan."""
-    out = detectors.plan_pace(window_facts(spark, folder, as_of),
+    out = detectors.plan_pace(latest_weeks(spark, folder, as_of),
                               plans.plan_by_channel(Tables(spark, folder).plan_targets), pct=pct)
     return conform(out, "channel string, line string, revenue double, expected double, pct_dev double, rank int")
 

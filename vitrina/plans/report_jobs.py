@@ -14,7 +14,7 @@ from vitrina.functions.schema import conform
 from vitrina.operators import detectors, facts as fx, plans, quality, reports
 from vitrina.operators.sinks import VersionedTable
 from vitrina.plans import stock_jobs
-from vitrina.plans.facts_jobs import AS_OF, latest_facts, window_facts
+from vitrina.plans.facts_jobs import AS_OF, latest_facts, latest_weeks, window_facts
 from vitrina.session import new_run_folder
 
 
@@ -150,15 +150,14 @@ def daily_report_run(spark: SparkSession, folder: str, as_of=AS_OF, k: int = 8,
                      stock_qty: float = 5, cover_days: float = 5) -> DataFrame:
     """The daily report: six detectors' findings, report date and staleness, written for the day."""
     t = Tables(spark, folder)
-    facts = window_facts(spark, folder, as_of)
     report_date = detectors.newest_date(fx.before(t.channel_facts, as_of))
     findings = detectors.daily_findings(
         detectors.revenue_anomalies(window_facts(spark, folder, as_of, 35)),
-        detectors.top_movers(latest_facts(spark, folder, as_of, 2, having="sku"), t.sku_catalog),
+        detectors.top_movers(latest_facts(spark, folder, as_of, 2, having=("sku",)), t.sku_catalog),
         detectors.ad_ratio_spikes(window_facts(spark, folder, as_of, 35)),
-        detectors.low_stock(stock_jobs.stock_history_frame(spark, folder), stock_qty),
-        detectors.low_cover(latest_facts(spark, folder, as_of), t.sku_catalog, cover_days),
-        detectors.plan_pace(facts, plans.plan_by_channel(t.plan_targets)),
+        detectors.low_stock(stock_jobs.stock_history_frame(spark, folder), stock_qty, top=k),
+        detectors.low_cover(latest_facts(spark, folder, as_of), t.sku_catalog, cover_days, top=k),
+        detectors.plan_pace(latest_weeks(spark, folder, as_of), plans.plan_by_channel(t.plan_targets)),
         stock_qty=stock_qty, cover_days=cover_days, k=k, report_date=report_date,
         stale=detectors.stale_flag(report_date, as_of))
     findings = conform(findings, "section string, rank int, channel string, line string, sku string, value double, "
