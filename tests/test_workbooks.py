@@ -65,6 +65,14 @@ def test_reports_with_different_headers(spark):
     assert column_names(texts, naming=profile_a) == ["data", "summa_rub", "summa_rub_2"]
 
 
+def test_lines_do_not_carry_their_report(spark):
+    texts = spark.createDataFrame([("a", "Day;Sum\n1;2\n3;4")], "path string, value string")
+    records = report_records(texts, naming=profile_a)
+    assert records.count() == 2
+    # Nothing above the split into lines needs the whole report.
+    assert "lines#" not in records._jdf.queryExecution().optimizedPlan().toString().split("Generate posexplode")[0]
+
+
 def test_header_below_other_lines(spark):
     texts = spark.createDataFrame([("a", "Report\n;;\n2026;1\nday;sku;clicks\n1;2;3")], "path string, value string")
     assert [r.record for r in report_records(texts, min_text_cells=3).collect()] == [{"day": "1", "sku": "2", "clicks": "3"}]
