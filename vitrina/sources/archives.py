@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MEMBERS = "path string, archive string, member string, method int, packed binary"
+#: Bytes of unpacked text that a task holds before it passes them on.
+TEXT_AT_ONCE = 8 << 20
 
 
 def archive_members(archives: DataFrame, wanted: str) -> DataFrame:
@@ -47,20 +49,26 @@ def archive_members(archives: DataFrame, wanted: str) -> DataFrame:
     return archives.select("path", "content").mapInPandas(members, MEMBERS)
 
 
+def _unpack(batches):
+    for pdf in batches:
+        rows, size = [], 0
+        for path, archive, member, method, packed in zip(*[pdf[c] for c in ("path", "archive", "member", "method", "packed")]):
+            if method not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+                raise ValueError(f"unknown packing method {method}")
+            plain = packed if method == zipfile.ZIP_STORED else zlib.decompress(packed, -zlib.MAX_WBITS)
+            rows.append((path, archive, member, plain.decode("utf-8-sig")))
+            size += len(plain)
+            # Texts are passed on as they are unpacked: packed, a task's members may be a small part of their size.
+            if size >= TEXT_AT_ONCE:
+                yield pd.DataFrame(rows, columns=["path", "archive", "member", "value"])
+                rows, size = [], 0
+        yield pd.DataFrame(rows, columns=["path", "archive", "member", "value"])
+
+
 def member_texts(members: DataFrame) -> DataFrame:
     """Unpack members to their text: path, archive, member and value. Members without content drop."""
-    def unpack(batches):
-        for pdf in batches:
-            values = []
-            for method, packed in zip(pdf.pop("method"), pdf.pop("packed")):
-                if method not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
-                    raise ValueError(f"unknown packing method {method}")
-                plain = packed if method == zipfile.ZIP_STORED else zlib.decompress(packed, -zlib.MAX_WBITS)
-                values.append(plain.decode("utf-8-sig"))
-            yield pdf.assign(value=values)
-
     spread = members.where(F.col("packed").isNotNull()).repartition("archive", "member")
-    return spread.mapInPandas(unpack, "path string, archive string, member string, value string")
+    return spread.mapInPandas(_unpack, "path string, archive string, member string, value string")
 
 
 def archive_files(spark: SparkSession, paths) -> DataFrame:
