@@ -3,10 +3,12 @@
 import io
 import zipfile
 
+import pandas as pd
 import pytest
 
 from vitrina.functions.naming import profile_a
 from vitrina.operators.sinks import GrowingTable
+from vitrina.sources.archives import _unpack
 from vitrina.sources.reports import column_names, report_records
 from vitrina.sources.workbooks import SheetLayout, decode_workbook, sheet_positional, workbook_cells
 
@@ -55,6 +57,13 @@ def test_sheets_by_position(spark):
     assert len(rows) == 4
 
 
+def test_unpacked_members_are_passed_on_early():
+    text = b"x" * (5 << 20)
+    members = pd.DataFrame([("p", "a.zip", f"{i}.csv", zipfile.ZIP_STORED, text) for i in range(5)], columns=["path", "archive", "member", "method", "packed"])
+    frames = list(_unpack(iter([members])))
+    assert [len(f) for f in frames] == [2, 2, 1] and [m for f in frames for m in f["member"]] == list(members["member"])
+
+
 def test_reports_with_different_headers(spark):
     texts = spark.createDataFrame([("a", "﻿Дата; Сумма, руб.\r\n1;2,5\r\n\r\nВсего;3\r\n"), ("b", 'сумма (руб),ДАТА,Сумма руб\n"1,5",2,"x ""y"""\n,3\n'),
                                    ("c", ""), ("d", "Дата;Сумма руб")], "path string, value string")
