@@ -59,6 +59,23 @@ def test_stream_restarts_between_deliveries(spark, tmp_path, monkeypatch):
         assert names(inbox) == ["other/a.csv"] and names(archive) == ["shop_1/a b.csv", "shop_1/b.csv"]
 
 
+def test_only_new_batches_move(spark, tmp_path):
+    """Files are moved by their batch: what comes later under a name that was read before isn't archived unread."""
+    inbox, archive = tmp_path / "in box_9", tmp_path / "archive"
+    text = "advert_id,date,app_type,nm_id,name,views,clicks,atbs,orders,sum,sum_price,fetched_at\n5,2026-07-01,1,3,n,10,,,,1.5,,2026-07-02T00:00:00"
+    run = lambda: streams.stream_inbox_upsert(spark, str(inbox), str(tmp_path / "sink"), str(tmp_path / "checkpoint"), str(archive)).count()
+    for i in range(40):
+        deliver(inbox / "shop_1" / f"a {i}.csv", text)
+    # A checksum as some writers leave it beside their file.
+    deliver(inbox / "shop_1" / ".a 0.csv.crc", "")
+    assert run() == 1 and len(names(archive)) == 40 and not list((inbox / "shop_1").iterdir())
+    deliver(inbox / "shop_1" / "a 1.csv", text)
+    deliver(inbox / "shop_1" / "b.csv", text)
+    deliver(inbox / "shop_1" / "b.txt", text)
+    deliver(inbox / "c.csv", text)
+    assert run() == 1 and names(inbox) == ["c.csv", "shop_1/a 1.csv", "shop_1/b.txt"] and len(names(archive)) == 41
+
+
 def test_only_files_of_the_inbox_move(spark, tmp_path):
     deliver(tmp_path / "elsewhere" / "a.csv", "x")
     with pytest.raises(ValueError):

@@ -21,7 +21,7 @@ from vitrina.functions.cleaning import identity_digest
 from vitrina.operators.inventory import STOCK_KEY, STOCK_QTY
 from vitrina.operators.nested import AD_KEY
 from vitrina.operators.sinks import PartitionedTable, clustered, merge_partitions
-from vitrina.sources.inbox import move_to_archive, plain_paths, waiting_files
+from vitrina.sources.inbox import depth, move_to_archive, plain_paths
 
 BATCHES = "_batches"
 
@@ -159,19 +159,33 @@ def inbox_batch(sink: str, tenant_pattern: str):
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("client_id", F.regexp_extract("file_path", tenant_pattern, 1)).filter(F.col("client_id") != "")
-        merge_latest(spark, f"{sink}/table", rows.drop("file_path").dropna(subset=list(AD_KEY)), AD_KEY, F.struct("fetched_at", "sum", "views"))
-        rows.select("file_path").distinct().write.mode("overwrite").parquet(f"{sink}/_files/batch_id={batch_id}")
+        # Kept for the steps below, so that every file is opened once.
+        rows.persist()
+        try:
+            merge_latest(spark, f"{sink}/table", rows.drop("file_path").dropna(subset=list(AD_KEY)), AD_KEY, F.struct("fetched_at", "sum", "views"))
+            rows.select("file_path").distinct().write.mode("overwrite").parquet(f"{sink}/_files/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
     return step
 
 
-def archive_loaded(spark: SparkSession, inbox: str, pattern: str, sink: str, archive: str) -> int:
-    """Move files of finished batches from the inbox to the archive; harmless to repeat."""
+def archive_loaded(spark: SparkSession, inbox: str, sink: str, archive: str) -> int:
+    """Move the files of finished batches from the inbox to the archive; harmless to repeat.
+
+    Batches whose files have moved are noted, so that only later ones are looked at the next time.
+    """
     loaded = read_if_written(spark, f"{sink}/_files")
-    waiting = waiting_files(spark, inbox, pattern)
-    if loaded is None or not waiting:
+    if loaded is None:
+        return 0
+    archived = read_if_written(spark, f"{sink}/_archived", "batch_id long")
+    before = -1 if archived is None else archived.agg(F.max("batch_id")).first()[0]
+    batches = loaded.where(F.col("batch_id") > before)
+    last = batches.agg(F.max("batch_id")).first()[0]
+    if last is None:
         return 0
-    done = set(plain_paths(spark, (r["file_path"] for r in loaded.select("file_path").distinct().toLocalIterator())))
-    return move_to_archive(spark, [f for f in waiting if f in done], inbox, archive)
+    moved = move_to_archive(spark, plain_paths(r["file_path"] for r in batches.select("file_path").toLocalIterator()), inbox, archive)
+    spark.createDataFrame([(last,)], "batch_id long").coalesce(1).write.mode("append").parquet(f"{sink}/_archived")
+    return moved
 
 
 def stream_inbox_upsert(spark: SparkSession, inbox: str, sink: str, checkpoint: str, archive: str, pattern: str = "*/*.csv",
@@ -184,14 +198,18 @@ def stream_inbox_upsert(spark: SparkSession, inbox: str, sink: str, checkpoint:
     their batches are committed, they move to ``archive``. If a run fails before that, the next one moves them
     without reading them again. Of equal keys the latest pull wins.
     """
-    reader = _files(spark, INBOX_COLUMNS, max_files_per_trigger).option("header", True)
+    # Folders are listed as a whole: a pattern down to the files would look up each of them by itself.
+    folders, _, names = pattern.rpartition("/")
+    reader = _files(spark, INBOX_COLUMNS, max_files_per_trigger).option("header", True).option("pathGlobFilter", names)
     for key, value in (csv_options or {}).items():
         reader = reader.option(key, value)
-    stream = reader.csv(f"{inbox}/{pattern}")
+    stream = reader.csv(f"{inbox}/{folders}")
     stream = stream.select(*[c.split(" ")[0] for c in INBOX_COLUMNS.split(", ")],
                            F.col("_metadata.file_path").alias("file_path"))
+    # The folders' pattern also fits files beside them, which belong to nobody.
+    stream = stream.where(F.size(F.split(F.regexp_replace("file_path", "^[^/]+:(//[^/]*)?", ""), "/")) == depth(spark, inbox) + pattern.count("/") + 2)
     _run(stream.writeStream.foreachBatch(inbox_batch(sink, tenant_pattern)), checkpoint)
-    archive_loaded(spark, inbox, pattern, sink, archive)
+    archive_loaded(spark, inbox, sink, archive)
     return inbox_view(spark, sink)
 
 
