@@ -8,6 +8,7 @@ import pytest
 
 from vitrina.functions.naming import profile_a
 from vitrina.operators.sinks import GrowingTable
+from vitrina.sources import workbooks
 from vitrina.sources.archives import _unpack
 from vitrina.sources.reports import column_names, report_records
 from vitrina.sources.workbooks import SheetLayout, decode_workbook, sheet_positional, workbook_cells
@@ -42,6 +43,13 @@ def test_custom_formats(code, is_date):
     assert list(decode_workbook(page)) == [("S", 1, ["2026-07-01" if is_date else "46204"])]
 
 
+def test_sheets_are_read_in_pieces(monkeypatch):
+    """However a sheet's text is cut while it is read, its rows come out whole, and none is held after that."""
+    monkeypatch.setattr(workbooks, "BYTES_AT_ONCE", 7)
+    rows = "".join(f'\n<row r="{2 * i}"><c r="B{2 * i}"><v>{i}</v></c> <c t="inlineStr"><is><r><t>a</t></r><r><t>é{i}</t></r></is></c></row>' for i in range(1, 9))
+    assert list(decode_workbook(workbook(rows + "<row/>"))) == [("S", 2 * i, [None, str(i), f"aé{i}"]) for i in range(1, 9)]
+
+
 def test_days_counted_from_1904():
     page = workbook('<row><c s="0"><v>44742</v></c></row>', styles='<xf numFmtId="14"/>', properties='<workbookPr date1904="1"/>')
     assert list(decode_workbook(page)) == [("S", 1, ["2026-07-01"])]

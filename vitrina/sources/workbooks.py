@@ -17,9 +17,9 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import IO, NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +27,12 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
 REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 MAIN = f"{{{NS['m']}}}"
+ROW, CELL, VALUE = (f"{MAIN}{tag}" for tag in ("row", "c", "v"))
 
 CELL_TABLE = "file string, sheet string, row_no int, cells array<string>"
+CELL_TYPES = {"file": pa.string(), "sheet": pa.string(), "row_no": pa.int32(), "cells": pa.list_(pa.string())}
 ROWS_AT_ONCE = 5000
+BYTES_AT_ONCE = 1 << 18
 
 #: Built-in number formats that show a date, with or without a time.
 DATE_FORMATS = {*range(14, 18), 22, *range(27, 37), *range(50, 59)}
@@ -38,19 +41,33 @@ FORMAT_TEXT = re.compile(r'"[^"]*"|\\.|_.|\*.|\[[^\]]*\]')
 LAST_DAY = 2958465
 
 
-def _column_index(ref: str) -> int:
+def _column_index(letters: str) -> int:
     n = 0
-    for ch in ref:
-        if not ch.isalpha():
-            break
+    for ch in letters:
         n = n * 26 + (ord(ch) - 64)
     return n - 1
 
 
-def _text(el) -> str:
+def _text(el: ET.Element) -> str:
     return "".join(t.text or "" for t in el.iter(f"{MAIN}t"))
 
 
+def _children(part: IO[bytes], parent: str) -> Iterator[ET.Element]:
+    """Yield the children of one element of an XML part; those that were yielded are let go as reading goes on."""
+    builder, holder = ET.TreeBuilder(), None
+    top = builder.start("part", {})
+    parser = ET.XMLParser(target=builder)
+    while chunk := part.read(BYTES_AT_ONCE):
+        parser.feed(chunk)
+        holder = top.find(parent) if holder is None else holder
+        if holder is not None:
+            # The last child may not be complete yet.
+            yield from holder[:-1]
+            del holder[:-1]
+    parser.close()
+    yield from () if holder is None else holder
+
+
 def _date_styles(styles: ET.Element) -> set[str]:
     """Cell styles whose number format shows a date."""
     custom = {f.get("numFmtId"): FORMAT_TEXT.sub("", f.get("formatCode", "")).lower() for f in styles.iter(f"{MAIN}numFmt")}
@@ -77,10 +94,7 @@ def decode_workbook(content: bytes) -> Iterator[tuple[str, int, list[str | None]
         shared, rels, dates = [], {}, set()
         if "xl/sharedStrings.xml" in names:
             with zf.open("xl/sharedStrings.xml") as part:
-                for _, el in ET.iterparse(part):
-                    if el.tag == f"{MAIN}si":
-                        shared.append(_text(el))
-                        el.clear()
+                shared = [_text(el) for el in _children(part, f"{MAIN}sst") if el.tag == f"{MAIN}si"]
         if "xl/styles.xml" in names:
             dates = _date_styles(ET.fromstring(zf.read("xl/styles.xml")))
         if "xl/_rels/workbook.xml.rels" in names:
@@ -94,46 +108,56 @@ def decode_workbook(content: bytes) -> Iterator[tuple[str, int, list[str | None]
             kind = c.get("t", "n")
             if kind == "inlineStr":
                 return _text(c)
-            v = c.find("m:v", NS)
-            if v is None or v.text is None:
+            text = c.findtext(VALUE)
+            if not text:
                 return None
             if kind == "s":
-                return shared[int(v.text)]
+                return shared[int(text)]
             if kind == "b":
-                return "TRUE" if v.text == "1" else "FALSE"
-            return _as_date(v.text, from_1904) if kind == "n" and c.get("s") in dates else v.text
+                return "TRUE" if text == "1" else "FALSE"
+            return _as_date(text, from_1904) if kind == "n" and c.get("s") in dates else text
 
+        places: dict[str, int] = {}
         for sheet in book.find("m:sheets", NS).findall("m:sheet", NS):
             target = rels.get(sheet.get(f"{{{NS['r']}}}id"), "")
             part = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
             if part not in names:
                 continue
             with zf.open(part) as rows:
-                row_no, above = 0, None
-                for event, el in ET.iterparse(rows, ("start", "end")):
-                    if event == "start":
-                        above = el if el.tag == f"{MAIN}sheetData" else above
-                    elif el.tag == f"{MAIN}row":
-                        row_no, values = int(el.get("r", row_no + 1)), []
-                        for c in el.findall("m:c", NS):
-                            place = _column_index(c.get("r")) if c.get("r") else len(values)
-                            values += [None] * (place - len(values))
-                            values.append(value_of(c))
-                        if values:
-                            yield sheet.get("name"), row_no, values
-                        above.clear()
-
-
-def _decode_batches(batches):
-    for pdf in batches:
+                row_no = 0
+                for el in _children(rows, f"{MAIN}worksheet/{MAIN}sheetData"):
+                    if el.tag != ROW:
+                        continue
+                    row_no, values = int(el.get("r", row_no + 1)), []
+                    for c in el:
+                        if c.tag != CELL:
+                            continue
+                        if ref := c.get("r"):
+                            letters = ref.rstrip("0123456789")
+                            if letters not in places:
+                                places[letters] = _column_index(letters)
+                            if places[letters] > len(values):
+                                values += [None] * (places[letters] - len(values))
+                        values.append(value_of(c))
+                    if values:
+                        yield sheet.get("name"), row_no, values
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(rows: list) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else ((),) * len(CELL_TYPES)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, CELL_TYPES.values())], names=list(CELL_TYPES))
+
+    for batch in batches:
         rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            for row in decode_workbook(content):
-                rows.append((path, *row))
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            name = path.as_py()
+            for row in decode_workbook(content.as_py()):
+                rows.append((name, *row))
                 if len(rows) == ROWS_AT_ONCE:
-                    yield pd.DataFrame(rows, columns=["file", "sheet", "row_no", "cells"])
+                    yield packed(rows)
                     rows = []
-        yield pd.DataFrame(rows, columns=["file", "sheet", "row_no", "cells"])
+        yield packed(rows)
 
 
 def workbook_files(spark: SparkSession, paths) -> DataFrame:
@@ -146,7 +170,7 @@ def workbook_cells(files: DataFrame) -> DataFrame:
 
     Store it before using it more than once: every use decodes the workbooks again.
     """
-    return files.select("path", "content").mapInPandas(_decode_batches, CELL_TABLE)
+    return files.select("path", "content").mapInArrow(_decode_batches, CELL_TABLE)
 
 
 def scan_workbooks(spark: SparkSession, paths, sheets=None) -> DataFrame:
@@ -249,7 +273,7 @@ def sheet_positional(cells: DataFrame, layouts: list[SheetLayout], header_start:
         return F.create_map(*[F.lit(v) for item in values.items() for v in item])[F.col("sheet")]
 
     first = known({s.sheet: s.first_row for s in layouts})
-    fields = F.split(known({s.sheet: ",".join(s.fields) for s in layouts}), ",")
+    fields = known({s.sheet: F.array(*[F.lit(name) for name in s.fields]) for s in layouts})
     filled = F.exists("cells", lambda c: c != "")
     rows = cells.where((F.col("row_no") >= first) & filled & ~F.coalesce(F.get("cells", F.lit(0)) == header_start, F.lit(False)))
     rows = rows.select("file", "sheet", "row_no", known({s.sheet: s.table for s in layouts}).alias("table"), fields.alias("fields"), "cells")
