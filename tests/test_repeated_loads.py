@@ -91,6 +91,13 @@ def test_reports_of_any_width_are_read(spark, tmp_path):
     assert (row.col0, row.col29) == ("0", "29")
 
 
+def test_preamble_reports_are_read_once(spark, tmp_path):
+    (tmp_path / "r.csv").write_text('Period\n1|2|3\na|b|c\n\n"x|y"|C:\\|2\nВсего|1|2\n')
+    rows = scan_csv_with_preamble(spark, [str(tmp_path / "r.csv")], ["a", "b", "c"], sep="|")
+    assert [tuple(r)[1:] for r in rows.collect()] == [("r.csv", "x|y", "C:\\", "2")]
+    assert rows._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_week_53_falls_back_to_the_last_year_that_has_it():
     assert reports.resolve_iso_week(53, "2027-01-10")[:2] == (2026, dt.date(2026, 12, 28))
     assert reports.resolve_iso_week(53, "2026-06-01")[0] == 2020

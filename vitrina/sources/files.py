@@ -9,13 +9,11 @@ bound.
 from __future__ import annotations
 
 import fnmatch
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.functions.cleaning import PLAIN_DECIMAL
 from vitrina.sources.archives import archive_members, member_texts
 from vitrina.sources.reports import column_names, report_records, report_texts
 
@@ -74,11 +72,6 @@ def scan_report_csv(spark: SparkSession, paths, columns=None) -> DataFrame:
     return report_records(texts, multiline=True).select(*[record[c].alias(c) for c in columns or column_names(texts)])
 
 
-def _is_numeric(cell):
-    text = F.replace(F.trim(cell), F.lit(","), F.lit("."))
-    return text.rlike(PLAIN_DECIMAL)
-
-
 def scan_csv_with_preamble(spark: SparkSession, paths, columns, sep: str = ";",
                            min_text_cells: int = 3, total_prefixes=TOTAL_PREFIXES) -> DataFrame:
     """Ad-report CSV files with preamble, header somewhere below, totals and blanks.
@@ -86,35 +79,11 @@ def scan_csv_with_preamble(spark: SparkSession, paths, columns, sep: str = ";",
     Per file the header is the first line with at least ``min_text_cells``
     non-empty, non-numeric cells. Lines below it become records keyed by the
     header's names; blank lines and total/adjustment lines are dropped.
-    Lines are parsed with ``from_csv``, so quoted cells may hold the
-    separator.
+    Every file is read once; quoted cells may hold the separator.
     """
-    lines = (_whole_files(spark, paths)
-             .select("path", "file", F.posexplode(F.split(F.regexp_replace("value", f"^{BOM}", ""), "\r?\n"))
-                     .alias("line_no", "line")))
-    # As many columns as the widest line can have; a quoted separator only makes it wider.
-    width = lines.agg(F.max(F.size(F.split("line", re.escape(sep))))).first()[0] or 1
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = lines.withColumn("cells", F.from_csv("line", schema, {"sep": sep}))
-    cells = F.array(*[F.col(f"cells.c{i}") for i in range(width)])
-    parsed = parsed.withColumn("cells", cells)
-    text_cells = F.size(F.filter("cells", lambda c: c.isNotNull() & (F.trim(c) != "") & ~_is_numeric(c)))
-    heads = (parsed.filter(text_cells >= min_text_cells)
-             .groupBy("path").agg(F.min_by(F.struct("line_no", "cells"), "line_no").alias("h"))
-             .select("path", F.col("h.line_no").alias("header_no"), F.col("h.cells").alias("header")))
-    first = F.trim(F.col("cells")[0])
-    is_total = None
-    for p in total_prefixes:
-        cond = first.startswith(p)
-        is_total = cond if is_total is None else is_total | cond
-    data = (parsed.join(heads, "path", "inner")
-            .filter((F.col("line_no") > F.col("header_no")) & (F.trim("line") != "") & ~F.coalesce(is_total, F.lit(False))))
-    names = F.transform("header", lambda h, i: F.coalesce(F.trim(h), F.concat(F.lit("_c"), i.cast("string"))))
-    unique = F.transform(names, lambda h, i: F.when(F.array_position(F.slice(names, 1, i), h) > 0,
-                                                     F.concat(h, F.lit("_"), i.cast("string"))).otherwise(h))
-    record = F.map_from_arrays(unique, F.col("cells"))
-    data = data.withColumn("record", record)
-    return data.select("path", "file", *[F.col("record")[c].alias(c) for c in columns])
+    texts = _whole_files(spark, paths)
+    records = report_records(texts, min_text_cells=min_text_cells, total_prefixes=total_prefixes, separator=sep)
+    return records.select("path", "file", *[F.col("record")[c].alias(c) for c in columns])
 
 
 def scan_zip_reports(spark: SparkSession, archives: DataFrame, member_glob: str, schema: T.StructType,
