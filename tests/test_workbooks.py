@@ -11,12 +11,12 @@ from vitrina.operators.sinks import GrowingTable
 from vitrina.sources import workbooks
 from vitrina.sources.archives import _unpack
 from vitrina.sources.reports import column_names, report_records
-from vitrina.sources.workbooks import SheetLayout, decode_workbook, sheet_positional, workbook_cells
+from vitrina.sources.workbooks import SheetLayout, decode_workbook, sheet_positional, workbook_cells, write_sheet_tables
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 
 
-def workbook(rows: str, formats: str = "", styles: str = "", properties: str = "") -> bytes:
+def workbook(rows: str, formats: str = "", styles: str = "", properties: str = "", shared: str = "") -> bytes:
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as zf:
         zf.writestr("xl/workbook.xml", f'<workbook {MAIN} xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
@@ -24,6 +24,7 @@ def workbook(rows: str, formats: str = "", styles: str = "", properties: str = "
         zf.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
                                                   '<Relationship Id="a" Target="worksheets/one.xml"/></Relationships>')
         zf.writestr("xl/styles.xml", f"<styleSheet {MAIN}><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>")
+        zf.writestr("xl/sharedStrings.xml", f"<sst {MAIN}>{shared}</sst>")
         zf.writestr("xl/worksheets/one.xml", f"<worksheet {MAIN}><sheetData>{rows}</sheetData></worksheet>")
     return out.getvalue()
 
@@ -50,6 +51,35 @@ def test_sheets_are_read_in_pieces(monkeypatch):
     assert list(decode_workbook(workbook(rows + "<row/>"))) == [("S", 2 * i, [None, str(i), f"aé{i}"]) for i in range(1, 9)]
 
 
+SHARED = "<si><t>a &amp; b</t></si><si><t xml:space='preserve'> c </t></si><si><t/></si>".replace("'", '"')
+CELLS = ['<c r="A{r}" t="s"><v>0</v></c>', '<c r="B{r}" s="1"><v>46204</v></c>', '<c r="C{r}" s="0"/>', '<c r="D{r}" t="b"><v>1</v></c>', '<c r="F{r}" t="s"><v>2</v></c>',
+         '<c r="Z{r}"><f>1+1</f><v>2</v></c>', '<c r="AA{r}" t="inlineStr"><is><t>x&#13;&lt;é</t></is></c>', '<c r="AB{r}" t="inlineStr"><is><t></t></is></c>', '<c r="ABC{r}" t="s" s="1"><v>1</v></c>', '<c r="ABD{r}"><v></v></c>']
+
+
+def common_rows(first: int, last: int) -> str:
+    return "".join(f'<row r="{r}" spans="1:9">' + "".join(CELLS[r % 4:]).format(r=r) + "</row>" for r in range(first, last)) + f'<row r="{last}"/>'
+
+
+def test_common_sheets_are_decoded_without_an_element_for_every_cell(monkeypatch):
+    page = workbook(common_rows(1, 120), styles='<xf numFmtId="0"/><xf numFmtId="14"/>', shared=SHARED)
+    monkeypatch.setattr(workbooks, "_children", None)
+    rows = list(decode_workbook(page))
+    assert [r[1] for r in rows] == list(range(1, 120))
+    cells = rows[3][2]
+    assert len(cells) == 732 and {i: c for i, c in enumerate(cells) if c is not None} == {0: "a & b", 1: "2026-07-01", 3: "TRUE", 5: "", 25: "2", 26: "x\r<é", 27: "", 730: " c "}
+
+
+@pytest.mark.parametrize("uncommon", ["<!-- </row> -->", '<row r="200"><c t="s"><v>0</v></c></row>', '<row r="200"><c r="A200" t="inlineStr"><is><r><t>a</t></r><r><t>b</t></r></is></c></row>',
+                                      '<row r="200"><c r="B200"><v>1</v></c><c r="A200"><v>2</v></c></row>', '<row><c r="A200"><v>1</v></c></row>'])
+@pytest.mark.parametrize("size", [1000, 1 << 20])
+def test_other_forms_give_the_same_rows(monkeypatch, uncommon, size):
+    monkeypatch.setattr(workbooks, "BYTES_AT_ONCE", size)
+    styles = '<xf numFmtId="0"/><xf numFmtId="14"/>'
+    common = list(decode_workbook(workbook(common_rows(1, 199), styles=styles, shared=SHARED)))
+    mixed = list(decode_workbook(workbook(common_rows(1, 199) + uncommon, styles=styles, shared=SHARED + "<si><r><t>r</t></r></si>")))
+    assert mixed[:198] == common and len(mixed) == 198 + ("<c" in uncommon)
+
+
 def test_days_counted_from_1904():
     page = workbook('<row><c s="0"><v>44742</v></c></row>', styles='<xf numFmtId="14"/>', properties='<workbookPr date1904="1"/>')
     assert list(decode_workbook(page)) == [("S", 1, ["2026-07-01"])]
@@ -65,6 +95,15 @@ def test_sheets_by_position(spark):
     assert len(rows) == 4
 
 
+def test_one_table_per_sheet(spark, tmp_path):
+    layouts = [SheetLayout("S", "fees", 2, ("id", "due_date", "note")), SheetLayout("T", "rest", 1, ("id", "cost"))]
+    cells = spark.createDataFrame([("f", "S", 1, ["Title"]), ("f", "S", 2, ["1", "1.7.2026", "", "more"]), ("f", "S", 3, ["2"]), ("f", "T", 1, ["3", "1.7.2026"])], workbooks.CELL_TABLE)
+    tables = write_sheet_tables(sheet_positional(cells, layouts, "ID", named=False), layouts, str(tmp_path))
+    assert tables["fees"].columns == ["file", "row_no", "id", "due_date", "note"]
+    assert sorted(map(tuple, tables["fees"].collect()), key=str) == [("f", 2, "1", "2026-07-01", None), ("f", 3, "2", None, None)]
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "rest")).collect()] == [("f", 1, "3", "1.7.2026")]
+
+
 def test_unpacked_members_are_passed_on_early():
     text = b"x" * (5 << 20)
     members = pd.DataFrame([("p", "a.zip", f"{i}.csv", zipfile.ZIP_STORED, text) for i in range(5)], columns=["path", "archive", "member", "method", "packed"])
